@@ -41,25 +41,44 @@ def _half_height(dx: Column, r: float) -> Column:
     return yk + (dx - xk) * (yk1 - yk) / (xk1 - xk)
 
 
-def _pair_crossings(ax: Column, ay: Column, bx: Column, by: Column, r: float) -> Column:
-    """x of every crossing between an edge of buffer A and an edge of buffer B."""
-    n = BUFFER_SEGMENTS
+def _edge(cx: Column, cy: Column, r: float, k: Column, prefix: str) -> list[Column]:
+    """Start and direction of edge ``k`` of the buffer centred at (cx, cy)."""
+    x1, y1 = _vx(cx, r, k), _vy(cy, r, k)
+    return [
+        x1.alias(f"{prefix}x"), y1.alias(f"{prefix}y"),
+        (_vx(cx, r, k + 1) - x1).alias(f"{prefix}dx"), (_vy(cy, r, k + 1) - y1).alias(f"{prefix}dy"),
+    ]
+
+
+def _near_box(ex: Column, ey: Column, edx: Column, edy: Column, bx: Column, by: Column, r: float) -> Column:
+    """Whether an edge's bounding box meets the box of the buffer centred at (bx, by)."""
+    return (
+        (F.greatest(ex, ex + edx) >= bx - r) & (F.least(ex, ex + edx) <= bx + r)
+        & (F.greatest(ey, ey + edy) >= by - r) & (F.least(ey, ey + edy) <= by + r)
+    )
+
 
-    def crossing(i):
-        k = (i / n).cast("int")
-        j = i % n
-        px, py = _vx(ax, r, k), _vy(ay, r, k)
-        ux, uy = _vx(ax, r, k + 1) - px, _vy(ay, r, k + 1) - py
-        qx, qy = _vx(bx, r, j), _vy(by, r, j)
-        vx, vy = _vx(bx, r, j + 1) - qx, _vy(by, r, j + 1) - qy
-        den = ux * vy - uy * vx
-        wx, wy = qx - px, qy - py
-        t = (wx * vy - wy * vx) / den
-        u = (wx * uy - wy * ux) / den
-        ok = (den != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
-        return F.when(ok, px + t * ux)
+def _pair_crossings(pairs: DataFrame, grp: list[str], r: float) -> DataFrame:
+    """x of every crossing between an edge of buffer A and an edge of buffer B, per pair.
 
-    return F.filter(F.transform(F.sequence(F.lit(0), F.lit(n * n - 1)), crossing), lambda x: x.isNotNull())
+    Only edges whose box meets the other buffer's box can cross it, so each side is narrowed to
+    those edges before they are paired.
+    """
+    n = BUFFER_SEGMENTS
+    ax, ay, bx, by = F.col("_x"), F.col("_y"), F.col("_bx"), F.col("_by")
+    a_edges = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_k")).select(
+        "*", *_edge(ax, ay, r, F.col("_k"), "_a")
+    ).where(_near_box(F.col("_ax"), F.col("_ay"), F.col("_adx"), F.col("_ady"), bx, by, r))
+    both = a_edges.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_j")).select(
+        "*", *_edge(bx, by, r, F.col("_j"), "_e")
+    ).where(_near_box(F.col("_ex"), F.col("_ey"), F.col("_edx"), F.col("_edy"), ax, ay, r))
+    ux, uy, vx, vy = F.col("_adx"), F.col("_ady"), F.col("_edx"), F.col("_edy")
+    wx, wy = F.col("_ex") - F.col("_ax"), F.col("_ey") - F.col("_ay")
+    den = ux * vy - uy * vx
+    t = (wx * vy - wy * vx) / den
+    u = (wx * uy - wy * ux) / den
+    ok = (den != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
+    return both.where(ok).select(*grp, "_x0", "_x1", (F.col("_ax") + t * ux).alias("_cx"))
 
 
 def union_area(sites: DataFrame, keys: list[str], sx: str, sy: str, radius: float) -> DataFrame:
@@ -107,9 +126,7 @@ def union_area(sites: DataFrame, keys: list[str], sx: str, sy: str, radius: floa
         ((F.col("_x") < F.col("_bx")) | ((F.col("_x") == F.col("_bx")) & (F.col("_y") < F.col("_by"))))
         & (dxp * dxp + dyp * dyp < s * s)
     )
-    crossed = pairs.select(
-        *grp, "_x0", "_x1", F.explode(_pair_crossings(F.col("_x"), F.col("_y"), F.col("_bx"), F.col("_by"), r)).alias("_cx")
-    )
+    crossed = _pair_crossings(pairs, grp, r)
     xs = (
         own.unionByName(crossed)
         .where((F.col("_cx") >= F.col("_x0")) & (F.col("_cx") <= F.col("_x1")))

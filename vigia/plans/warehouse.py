@@ -157,20 +157,26 @@ def clean_reports(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
     return rows.where(~hour_not_digits() & ~coordinate_sd()).select(*CLEAN_COLUMNS)
 
 
-def build_crime_types(clean: DataFrame) -> DataFrame:
+def label_pairs(clean: DataFrame) -> DataFrame:
+    """Distinct (type, subtype) label pairs of the cleaned rows, NULLs included.
+
+    One pass over the reports; both label dimensions derive from this small table, which is kept
+    in memory because the fact build and both dimensions read it.
+    """
+    return clean.select("tipo_delito", "subtipo_delito").distinct().cache()
+
+
+def build_crime_types(pairs: DataFrame) -> DataFrame:
     """Distinct type labels of the cleaned rows, compared exactly; NULL is a label too."""
-    labels = clean.select(F.col("tipo_delito").alias("description")).distinct()
+    labels = pairs.select(F.col("tipo_delito").alias("description")).distinct()
     return with_sequential_id(labels, "type_id", ["description"]).select("type_id", "description")
 
 
-def build_crime_subtypes(clean: DataFrame, types: DataFrame) -> DataFrame:
+def build_crime_subtypes(pairs: DataFrame, types: DataFrame) -> DataFrame:
     """Distinct (type, subtype) label pairs with both set, linked to the parent type's key."""
-    pairs = (
-        clean.where(F.col("tipo_delito").isNotNull() & F.col("subtipo_delito").isNotNull())
-        .select(F.col("tipo_delito").alias("type_description"), F.col("subtipo_delito").alias("description"))
-        .distinct()
-    )
-    linked = pairs.join(
+    both = pairs.where(F.col("tipo_delito").isNotNull() & F.col("subtipo_delito").isNotNull()).select(
+        F.col("tipo_delito").alias("type_description"), F.col("subtipo_delito").alias("description"))
+    linked = both.join(
         F.broadcast(types.where(F.col("description").isNotNull()).select(
             "type_id", F.col("description").alias("type_description"))),
         "type_description",
@@ -336,7 +342,8 @@ class Warehouse:
 
     @cached_property
     def subway_stations(self) -> DataFrame:
-        return self._pick("subway_stations", lambda: load_subway_stations(self.raw.subway_stops, self.neighborhoods))
+        return self._pick("subway_stations",
+                          lambda: load_subway_stations(self.raw.subway_stops, self.neighborhoods).cache())
 
     @cached_property
     def police_stations(self) -> DataFrame:
@@ -354,13 +361,17 @@ class Warehouse:
     def clean(self) -> DataFrame:
         return clean_reports(self.raw.crime_reports_a, self.raw.crime_reports_b)
 
+    @cached_property
+    def label_pairs(self) -> DataFrame:
+        return label_pairs(self.clean)
+
     @cached_property
     def crime_type(self) -> DataFrame:
-        return self._pick("crime_type", lambda: build_crime_types(self.clean))
+        return self._pick("crime_type", lambda: build_crime_types(self.label_pairs).cache())
 
     @cached_property
     def crime_subtype(self) -> DataFrame:
-        return self._pick("crime_subtype", lambda: build_crime_subtypes(self.clean, self.crime_type))
+        return self._pick("crime_subtype", lambda: build_crime_subtypes(self.label_pairs, self.crime_type).cache())
 
     @cached_property
     def crimes(self) -> DataFrame:
