@@ -7,6 +7,8 @@ counts, which several reports compare, through ``subway_buffer_density``.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,14 +147,16 @@ def neighborhood_hours(facts: DataFrame, cover: DataFrame) -> DataFrame:
 def peak_hours(facts: DataFrame, cover: DataFrame, factor: float = PEAK_FACTOR) -> DataFrame:
     """Hours whose count is strictly above ``factor`` times the neighborhood's mean hourly count.
 
-    Compared exactly in decimals: ``total * hours_present > factor * neighborhood_total``.
+    Compared exactly: with the factor as the fraction p/q of its decimal text,
+    ``total * hours_present * q > p * neighborhood_total`` in whole numbers.
     """
+    ratio = Fraction(str(factor))
     hours = neighborhood_hours(facts, cover)
     w = Window.partitionBy("neighborhood")
-    f = F.lit(str(factor)).cast("decimal(10,4)")
     hours = hours.withColumn("_hours", F.count(F.lit(1)).over(w)).withColumn("_total", F.sum("total_crimes").over(w))
-    lhs = F.col("total_crimes").cast("decimal(20,0)") * F.col("_hours").cast("decimal(20,0)")
-    rhs = f * F.col("_total").cast("decimal(20,0)")
+    whole = "decimal(38,0)"
+    lhs = F.col("total_crimes").cast(whole) * F.col("_hours").cast(whole) * F.lit(ratio.denominator).cast(whole)
+    rhs = F.lit(ratio.numerator).cast(whole) * F.col("_total").cast(whole)
     return hours.where(lhs > rhs).select("time_range", "neighborhood", "total_crimes").orderBy(
         "neighborhood", "time_range")
 
