@@ -1,7 +1,231 @@
-"""Streaming ingest (placeholder)."""
+"""Streaming ingest of incident reports into the fact table, with live summaries.
 
-def stream_incident_reports(spark, base):
-    raise NotImplementedError
+Both report layouts are read as file streams and conformed into one stream. Each micro-batch is
+handled by ``foreachBatch`` and written to folders keyed by its batch id, so a batch replayed
+after a failure overwrites exactly what it wrote before; together with the query checkpoint this
+gives exactly-once results. Per batch:
 
-stream_crime_statistics = stream_incident_reports
-stream_subway_buffer_counts = stream_incident_reports
+* rows that cannot become facts go to the quarantine table with their reason;
+* the batch's (type, subtype) label pairs are added to the label table;
+* the batch's fact candidates are stored, and their facts are resolved against all labels seen so
+  far; a subtype label first seen in this batch also adds its facts to earlier stored candidates
+  carrying that label (the batch load resolves every row against the whole taxonomy);
+* candidates whose subtype label has no (type, subtype) pair yet are kept as pending; the fact
+  table shows them as facts without type until a pair for their label arrives.
+
+Lateness does not matter: every fact counts in the year of its own date whenever it arrives, so
+nothing is dropped and no watermark is needed. The optional summaries (crime statistics and
+subway-buffer counts) are kept as signed per-batch count deltas, from which the published summary
+table is recomputed after every batch; it is small, bounded by zones (or stations) times years.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vigia.plans import analytics as A
+from vigia.plans import quality as Q
+from vigia.plans import warehouse as W
+from vigia.plans.warehouse import Warehouse
+from vigia.session import exists, scratch_location
+from vigia.sources.schemas import CRIME_REPORTS_A, CRIME_REPORTS_B
+from vigia.sources.tables import RawTables, table_path, write_table
+
+STREAM_TABLES = ("labels", "candidates", "facts", "quarantine", "statistics_deltas", "station_deltas")
+
+
+def stream_path(base: str, name: str) -> str:
+    """A file-stream source for table ``name`` under ``base``: its folder, or its file as a glob."""
+    path = table_path(base, name)
+    local = path.removeprefix("file:")
+    if "://" not in path and os.path.isfile(local):
+        return path + "*"
+    return path
+
+
+def report_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Both layouts as one stream of conformed report rows."""
+    def read(name, schema):
+        reader = spark.readStream.schema(schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(stream_path(base, name))
+
+    return W.conformed_reports(read("crime_reports_a", CRIME_REPORTS_A), read("crime_reports_b", CRIME_REPORTS_B))
+
+
+class IncidentStream:
+    """Batch handler of the report stream; all state lives in tables under ``location``."""
+
+    def __init__(self, spark: SparkSession, zones: Warehouse, location: str,
+                 statistics: bool = False, stations: bool = False):
+        self.spark = spark
+        self.zones = zones
+        self.out = location.rstrip("/")
+        self.statistics = statistics
+        self.stations = stations
+
+    def path(self, table: str, batch_id: int | None = None) -> str:
+        p = f"{self.out}/{table}"
+        return p if batch_id is None else f"{p}/batch_id={batch_id}"
+
+    def read(self, table: str, upto: int) -> DataFrame | None:
+        """Rows written by batches up to ``upto`` (later folders may be leftovers of a stopped run)."""
+        if not exists(self.path(table)):
+            return None
+        df = self.spark.read.parquet(self.path(table))
+        return df.where(F.col("batch_id") <= upto)
+
+    # -- per batch ---------------------------------------------------------------------------
+
+    def handle(self, rows: DataFrame, batch_id: int) -> None:
+        rows = rows.withColumn("reason", Q.quarantine_reason()).cache()
+        try:
+            self._handle(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _handle(self, rows: DataFrame, batch_id: int) -> None:
+        write_table(rows.where(F.col("reason").isNotNull()).select(
+            "layout", "source_id", "fecha", "franja_horaria", "reason"), self.path("quarantine", batch_id))
+        clean = rows.where(~W.hour_not_digits() & ~W.coordinate_sd())
+        write_table(clean.select("tipo_delito", "subtipo_delito").distinct(), self.path("labels", batch_id))
+        candidates = W.fact_candidates(clean.select(*W.CLEAN_COLUMNS)).withColumn(
+            "_cid", F.monotonically_increasing_id())
+        write_table(candidates, self.path("candidates", batch_id))
+
+        labels = self.read("labels", batch_id)
+        pairs = labels.where(F.col("tipo_delito").isNotNull() & F.col("subtipo_delito").isNotNull()).select(
+            F.col("tipo_delito").alias("crime_type"), F.col("subtipo_delito").alias("crime_subtype"), "batch_id")
+        first_seen = pairs.groupBy("crime_type", "crime_subtype").agg(F.min("batch_id").alias("_first"))
+        current = first_seen.select("crime_type", "crime_subtype").cache()
+        new_pairs = first_seen.where(F.col("_first") == batch_id).select("crime_type", "crime_subtype")
+
+        stored = self.read("candidates", batch_id)
+        this_batch = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
+        earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id")
+
+        typed = this_batch.where(F.col("subtipo_delito").isNull()).select(
+            "*", F.col("tipo_delito").alias("crime_type"), F.lit(None).cast("string").alias("crime_subtype"))
+        by_label = this_batch.where(F.col("subtipo_delito").isNotNull()).join(
+            F.broadcast(current.withColumnRenamed("crime_subtype", "subtipo_delito")), "subtipo_delito")
+        by_label = by_label.withColumn("crime_subtype", F.col("subtipo_delito"))
+        late = earlier.where(F.col("subtipo_delito").isNotNull()).join(
+            F.broadcast(new_pairs.withColumnRenamed("crime_subtype", "subtipo_delito")), "subtipo_delito")
+        late = late.withColumn("crime_subtype", F.col("subtipo_delito"))
+        added = typed.unionByName(by_label).unionByName(late)
+        fact_id = F.lit(batch_id).cast("long") * F.lit(1 << 42) + F.monotonically_increasing_id()
+        facts = added.select(fact_id.alias("fact_id"), *[c for c in W.FACT_COLUMNS if c not in ("fact_id", "year")],
+                             F.year("fecha").alias("year"))
+        write_table(facts, self.path("facts", batch_id), partition_by=["year"])
+
+        if self.statistics or self.stations:
+            # Pending rows of this batch become untyped facts; earlier pending rows whose label
+            # now has a pair stop being untyped facts.
+            labelled = this_batch.where(F.col("subtipo_delito").isNotNull())
+            pending_now = labelled.join(F.broadcast(current.select(
+                F.col("crime_subtype").alias("subtipo_delito")).distinct()), "subtipo_delito", "left_anti")
+            earlier_pending = earlier.where(F.col("subtipo_delito").isNotNull()).join(
+                F.broadcast(first_seen.where(F.col("_first") < batch_id).select(
+                    F.col("crime_subtype").alias("subtipo_delito")).distinct()), "subtipo_delito", "left_anti")
+            resolved = earlier_pending.join(F.broadcast(new_pairs.select(
+                F.col("crime_subtype").alias("subtipo_delito")).distinct()), "subtipo_delito", "left_semi")
+            delta_rows = (
+                facts.select("longitude", "latitude", "year", F.lit(1).alias("_sign"))
+                .unionByName(pending_now.select("longitude", "latitude", F.year("fecha").alias("year"),
+                                                F.lit(1).alias("_sign")))
+                .unionByName(resolved.select("longitude", "latitude", F.year("fecha").alias("year"),
+                                             F.lit(-1).alias("_sign")))
+            )
+            if self.statistics:
+                inside = W.polygon_join(delta_rows, None, "longitude", "latitude", cover=self.zones.cover)
+                deltas = inside.groupBy("neighborhood", "year").agg(F.sum("_sign").cast("long").alias("n"))
+                write_table(deltas, self.path("statistics_deltas", batch_id))
+                self._publish_statistics(batch_id)
+            if self.stations:
+                sites = self.zones.subway_stations.select(
+                    "station", "line", "neighborhood", F.col("longitude").alias("_sx"), F.col("latitude").alias("_sy"))
+                hits = A.buffer_join(delta_rows, sites, "longitude", "latitude", "_sx", "_sy", A.SUBWAY_RADIUS)
+                deltas = hits.groupBy("station", "year", "line", "neighborhood").agg(
+                    F.sum("_sign").cast("long").alias("n"))
+                write_table(deltas, self.path("station_deltas", batch_id))
+                self._publish_station_counts(batch_id)
+        current.unpersist()
+
+    def _publish_statistics(self, batch_id: int) -> None:
+        counts = self.read("statistics_deltas", batch_id).groupBy("neighborhood", "year").agg(
+            F.sum("n").alias("n")).where(F.col("n") != 0)
+        summary = W.statistics_from_counts(counts, self.zones.neighborhoods)
+        write_table(summary, self.path("crime_statistics"))
+
+    def _publish_station_counts(self, batch_id: int) -> None:
+        counts = self.read("station_deltas", batch_id).groupBy("station", "year", "line", "neighborhood").agg(
+            F.sum("n").alias("crimes_count")).where(F.col("crimes_count") != 0)
+        area = A.buffer_area_m2(A.SUBWAY_RADIUS)
+        write_table(counts.withColumn("crimes_per_square_meter", F.col("crimes_count") / F.lit(area)),
+                    self.path("subway_buffer_density"))
+
+    # -- results -----------------------------------------------------------------------------
+
+    def fact_table(self) -> DataFrame:
+        """Facts after the last committed batch: resolved facts plus still-untyped pending rows."""
+        spark = self.spark
+        facts = spark.read.parquet(self.path("facts")).select(*W.FACT_COLUMNS)
+        labels = spark.read.parquet(self.path("labels"))
+        known = labels.where(F.col("tipo_delito").isNotNull() & F.col("subtipo_delito").isNotNull()).select(
+            "subtipo_delito").distinct()
+        candidates = spark.read.parquet(self.path("candidates"))
+        pending = candidates.where(F.col("subtipo_delito").isNotNull()).join(
+            F.broadcast(known), "subtipo_delito", "left_anti")
+        untyped = pending.select(
+            (F.lit(-1).cast("long") * (F.col("batch_id").cast("long") * F.lit(1 << 42) + F.col("_cid") + 1)).alias(
+                "fact_id"),
+            "layout", "source_id", "fecha", "hour", F.year("fecha").alias("year"), "longitude", "latitude",
+            F.lit(None).cast("string").alias("crime_type"), F.lit(None).cast("string").alias("crime_subtype"))
+        return facts.unionByName(untyped)
+
+
+def run_stream(spark: SparkSession, base: str, location: str, statistics: bool = False, stations: bool = False,
+               max_files_per_trigger: int | None = None, checkpoint: str | None = None) -> IncidentStream:
+    """Process every report available under ``base`` and stop; resumes from its checkpoint."""
+    zones = Warehouse.from_raw(spark, base)
+    handler = IncidentStream(spark, zones, location, statistics=statistics, stations=stations)
+    query = (
+        report_stream(spark, base, max_files_per_trigger)
+        .writeStream.foreachBatch(handler.handle)
+        .option("checkpointLocation", checkpoint or f"{location.rstrip('/')}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return handler
+
+
+def _location(spark: SparkSession, kind: str, base: str) -> str:
+    from vigia.plans.jobs import default_location
+
+    return default_location(spark, kind, base)
+
+
+def stream_incident_reports(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Stream both report layouts into the fact table; returns the facts once all input is read."""
+    location = location or _location(spark, "stream_incidents", base)
+    return run_stream(spark, base, location).fact_table()
+
+
+def stream_crime_statistics(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Keep the crime statistics summary current while reports stream in; returns the summary."""
+    location = location or _location(spark, "stream_statistics", base)
+    handler = run_stream(spark, base, location, statistics=True)
+    return spark.read.parquet(handler.path("crime_statistics"))
+
+
+def stream_subway_buffer_counts(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Maintain per-station yearly buffer counts while reports stream in; returns the counts."""
+    location = location or _location(spark, "stream_stations", base)
+    handler = run_stream(spark, base, location, stations=True)
+    return spark.read.parquet(handler.path("subway_buffer_density")).select(
+        "station", "year", "line", "neighborhood", "crimes_count", "crimes_per_square_meter")
