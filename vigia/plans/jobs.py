@@ -408,7 +408,7 @@ def analysis_report_suite(spark: SparkSession, base: str, warehouse_location: st
     from vigia.session import exists
 
     wl = warehouse_location or default_location(spark, "warehouse", base)
-    if not exists(f"{wl.rstrip('/')}/crime_statistics/_SUCCESS"):
+    if not exists(spark, f"{wl.rstrip('/')}/crime_statistics/_SUCCESS"):
         write_warehouse(spark, base, wl)
     location = location or default_location(spark, "reports", base)
     write_reports(spark, wl, location)
@@ -426,7 +426,7 @@ def replace_incident_year(spark: SparkSession, base: str, fact_table: str | None
         wl = default_location(spark, "warehouse", base)
         from vigia.session import exists
 
-        if not exists(f"{wl}/crimes/_SUCCESS"):
+        if not exists(spark, f"{wl}/crimes/_SUCCESS"):
             write_warehouse(spark, base, wl)
         fact_table = f"{wl}/crimes"
     wh = _wh(spark, base)

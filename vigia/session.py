@@ -7,7 +7,6 @@ unset, as in a local session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -68,5 +67,18 @@ def strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(strip_scheme(path))
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster stores it (HDFS, object store, local)."""
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())

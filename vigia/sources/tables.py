@@ -8,26 +8,22 @@ declared schema so the rest of the build is independent of the storage format.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from vigia.session import exists
 from vigia.sources.schemas import RAW_SCHEMAS
 
 
-def table_path(base: str, name: str) -> str:
+def table_path(spark: SparkSession, base: str, name: str) -> str:
     """Location of table ``name`` under ``base``: ``name.parquet`` if present, else ``name``."""
     with_ext = f"{base.rstrip('/')}/{name}.parquet"
-    if "://" in base and not base.startswith("file:"):
-        return with_ext
-    local = with_ext.removeprefix("file:")
-    return with_ext if os.path.exists(local) else f"{base.rstrip('/')}/{name}"
+    return with_ext if exists(spark, with_ext) else f"{base.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """A stored Parquet table under ``base``."""
-    return spark.read.parquet(table_path(base, name))
+    return spark.read.parquet(table_path(spark, base, name))
 
 
 class RawTables:

@@ -21,7 +21,6 @@ table is recomputed after every batch; it is small, bounded by zones (or station
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,20 +29,17 @@ from vigia.plans import analytics as A
 from vigia.plans import quality as Q
 from vigia.plans import warehouse as W
 from vigia.plans.warehouse import Warehouse
-from vigia.session import exists, scratch_location
+from vigia.session import exists, is_file, scratch_location
 from vigia.sources.schemas import CRIME_REPORTS_A, CRIME_REPORTS_B
 from vigia.sources.tables import RawTables, table_path, write_table
 
 STREAM_TABLES = ("labels", "candidates", "facts", "quarantine", "statistics_deltas", "station_deltas")
 
 
-def stream_path(base: str, name: str) -> str:
+def stream_path(spark: SparkSession, base: str, name: str) -> str:
     """A file-stream source for table ``name`` under ``base``: its folder, or its file as a glob."""
-    path = table_path(base, name)
-    local = path.removeprefix("file:")
-    if "://" not in path and os.path.isfile(local):
-        return path + "*"
-    return path
+    path = table_path(spark, base, name)
+    return path + "*" if is_file(spark, path) else path
 
 
 def report_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,7 +48,7 @@ def report_stream(spark: SparkSession, base: str, max_files_per_trigger: int | N
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(stream_path(base, name))
+        return reader.parquet(stream_path(spark, base, name))
 
     return W.conformed_reports(read("crime_reports_a", CRIME_REPORTS_A), read("crime_reports_b", CRIME_REPORTS_B))
 
@@ -74,7 +70,7 @@ class IncidentStream:
 
     def read(self, table: str, upto: int) -> DataFrame | None:
         """Rows written by batches up to ``upto`` (later folders may be leftovers of a stopped run)."""
-        if not exists(self.path(table)):
+        if not exists(self.spark, self.path(table)):
             return None
         df = self.spark.read.parquet(self.path(table))
         return df.where(F.col("batch_id") <= upto)
@@ -120,7 +116,8 @@ class IncidentStream:
         fact_id = F.lit(batch_id).cast("long") * F.lit(1 << 42) + F.monotonically_increasing_id()
         facts = added.select(fact_id.alias("fact_id"), *[c for c in W.FACT_COLUMNS if c not in ("fact_id", "year")],
                              F.year("fecha").alias("year"))
-        write_table(facts, self.path("facts", batch_id), partition_by=["year"])
+        # Not partitioned by year: an empty batch then still writes a file that carries the schema.
+        write_table(facts, self.path("facts", batch_id))
 
         if self.statistics or self.stations:
             # Pending rows of this batch become untyped facts; earlier pending rows whose label
