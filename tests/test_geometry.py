@@ -1,11 +1,13 @@
 """Edge cases of the spatial operators, with hand-computed answers."""
 
+import itertools
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from vigia.functions.geometry import BUFFER_STEP, buffer_area_m2, parse_polygon_text, polygon_area
+from vigia.functions.geometry import BUFFER_SEGMENTS, BUFFER_STEP, buffer_area_m2, parse_polygon_text, polygon_area
 from vigia.operators.buffer_join import buffer_join
 from vigia.operators.nearest import nearest_site
 from vigia.operators.polygon_join import polygon_join, zone_cover
@@ -144,3 +146,73 @@ def test_nearest_grid_search_matches_broadcast(spark):
     b = {r.pid: (r.nearest.name, r.nearest.distance) for r in
          nearest_site(pts, sites, "x", "y", "sx", "sy", ["name"], max_broadcast_sites=5, first_cell=0.5).collect()}
     assert a == b
+
+
+def _gon(cx, cy, r):
+    return [(cx + r * math.cos(k * BUFFER_STEP), cy + r * math.sin(k * BUFFER_STEP)) for k in range(BUFFER_SEGMENTS)]
+
+
+def _clip(subject, clipper):
+    """Intersection of two convex counter-clockwise polygons (Sutherland-Hodgman)."""
+    out = subject
+    for i in range(len(clipper)):
+        (ax, ay), (bx, by) = clipper[i], clipper[(i + 1) % len(clipper)]
+        side = lambda p: (bx - ax) * (p[1] - ay) - (by - ay) * (p[0] - ax)
+        src, out = out, []
+        for j in range(len(src)):
+            p, q = src[j], src[(j + 1) % len(src)]
+            sp, sq = side(p), side(q)
+            if sp >= 0:
+                out.append(p)
+            if (sp >= 0) != (sq >= 0):
+                t = sp / (sp - sq)
+                out.append((p[0] + t * (q[0] - p[0]), p[1] + t * (q[1] - p[1])))
+        if not out:
+            return []
+    return out
+
+
+def _shoelace(poly):
+    return abs(sum(poly[i][0] * poly[(i + 1) % len(poly)][1] - poly[(i + 1) % len(poly)][0] * poly[i][1]
+                   for i in range(len(poly)))) / 2 if len(poly) >= 3 else 0.0
+
+
+def _union_by_inclusion_exclusion(centres, r):
+    """Exact union area of convex 32-gons: alternating sum of the areas of all intersections."""
+    # Area does not change under translation; moving the first centre to the origin keeps the
+    # shoelace sums free of cancellation against large coordinates.
+    ox, oy = centres[0]
+    gons = [_gon(x - ox, y - oy, r) for x, y in sorted(set(centres))]
+    total = 0.0
+    for size in range(1, len(gons) + 1):
+        for subset in itertools.combinations(gons, size):
+            inter = subset[0]
+            for g in subset[1:]:
+                inter = _clip(inter, g)
+                if not inter:
+                    break
+            total += (-1) ** (size + 1) * _shoelace(inter)
+    return total
+
+
+def test_union_area_matches_brute_force(spark):
+    """Random clusters of up to six buffers (centres made up for the test, some repeated, some
+    without coordinates) against inclusion-exclusion over exact convex intersections."""
+    rng = random.Random(7)
+    r = 0.001
+    rows, expected = [], {}
+    for g in range(12):
+        n = rng.randint(1, 6)
+        bx, by = -58.4 + rng.uniform(-0.05, 0.05), -34.6 + rng.uniform(-0.05, 0.05)
+        centres = [(bx + rng.uniform(-0.002, 0.002), by + rng.uniform(-0.002, 0.002)) for _ in range(n)]
+        if g % 4 == 0:
+            centres.append(centres[0])
+        rows += [(f"g{g}", x, y) for x, y in centres]
+        if g % 5 == 0:
+            rows.append((f"g{g}", None, None))
+        expected[f"g{g}"] = _union_by_inclusion_exclusion(centres, r) * 1e10
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    got = {row.g: row.union_area_m2 for row in union_area(df, ["g"], "x", "y", r).collect()}
+    assert set(got) == set(expected)
+    for g in expected:
+        assert got[g] == pytest.approx(expected[g], rel=1e-9), g
