@@ -49,4 +49,4 @@ def bag(rows, cols_skip: set[int] | None = None, digits: int = 10) -> Counter:
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).items())[:limit]
     only_b = list((b - a).items())[:limit]
-    return f"only spark: {only_a}\nonly reference: {only_b}"
+    return f"only spark: {only_a}\nonly SQL: {only_b}"

@@ -25,7 +25,7 @@ BUFFER_STEP = 2 * math.pi / BUFFER_SEGMENTS
 BUFFER_AREA_FACTOR = BUFFER_SEGMENTS / 2 * math.sin(BUFFER_STEP)
 # Distance from the centre to each edge, per unit radius (cos(pi / 32)).
 BUFFER_APOTHEM = math.cos(BUFFER_STEP / 2)
-# Square degrees to square metres, as the reference analyses convert areas.
+# Square degrees to square metres: the analyses take a degree as 100 km in both directions.
 SQ_DEGREE_M2 = 1e10
 
 _NUMBER = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
