@@ -1,6 +1,6 @@
 """Declared schemas of the raw inputs, in file order.
 
-These are the contracts the loads rely on; ``validate_raw_schemas`` compares stored tables with
+These are the layouts the loads rely on; ``validate_raw_schemas`` compares stored tables with
 them before any build runs.
 """
 
