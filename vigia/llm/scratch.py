@@ -1,0 +1,20 @@
+"""Tables that an operator writes for its own later steps."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from vigia.session import scratch_location
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in the cluster's checkpoint folder, and read from there.
+
+    It cuts the lineage: a lost executor repeats no work before this table, and rows and row
+    numbers stay the same however often later steps read them.
+    """
+    path = scratch_location(df.sparkSession, f"llm-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
