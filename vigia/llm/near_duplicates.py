@@ -21,7 +21,7 @@ from vigia.llm.hashing import NOT_ALPHANUMERIC, grams_of, lists, mix, slices, wo
 from vigia.llm.scratch import stored
 
 WORDS = 5
-TREES, DEPTH = 16, 6
+TREES, DEPTH = 16, 5
 #: n-grams of the texts in a block, about.
 BLOCK_GRAMS = 200_000
 #: Lower ends of the similarity classes that recall is reckoned in, as shares of the way from the threshold to 1.
@@ -159,7 +159,7 @@ def _recall(links: DataFrame, threshold: float, depth: int) -> float:
     return found.sum() / (found / chance).sum() if found.sum() else 1.0
 
 
-def near_duplicates(documents: DataFrame, threshold: float = 0.8, target_recall: float = 0.998, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(documents: DataFrame, threshold: float = 0.8, target_recall: float = 0.999, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each document: ``doc_id``, ``class_id`` and ``n_links``.
 
     Two documents are linked if their sets of five-word runs have a Jaccard similarity of

@@ -2,14 +2,15 @@
 
 Suffixes are kept only where a run of words has the least hash around it, so equal passages keep
 suffixes at the same places. The suffixes that begin with a repeated run are sorted by the words
-that follow and then by those before. Neighbours in that order, and each with the first document
-of its stretch of like suffixes, are compared word by word to the right and to the left.
+that follow and then by those before. Neighbours in that order, and each with the first and last
+document of its stretch of like suffixes, are compared word by word to the right and to the left.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,8 +86,8 @@ _SPANS = "row long, at int, start int, end int, copy_start int, copy_end int"
 def _compare(batches):
     """For sorted suffixes: how far each shares words with another document, and with an earlier one.
 
-    An earlier document is one with a smaller id. The first and last suffix, and the earliest ones
-    of their stretches, are given out again, as they may have like suffixes in the next partition.
+    An earlier document is one with a smaller id. The first and last suffix, and the earliest and
+    latest ones of their stretches, are given out again, as they may have like suffixes in the next partition.
     """
     names = None
     carried = None
@@ -104,7 +105,7 @@ def _compare(batches):
             continue
         column = {k: table.column(k).chunk(0) for k in names}
         run, at, row = (column[k].to_numpy() for k in ("run", "at", "row"))
-        ids = column["id"].rank("min").to_numpy().astype(np.int64) if hasattr(column["id"], "rank") else pa.compute.rank(column["id"], tiebreaker="min").to_numpy().astype(np.int64)
+        ids = pc.rank(column["id"], tiebreaker="min").to_numpy().astype(np.int64)
         sides = {k: np.frombuffer(column[k].buffers()[2], np.int32)[column[k].offset * (AROUND - 1) :][: n * (AROUND - 1)].reshape(n, -1) for k in ("before", "after")}
         room = {k: column[f"room_{k}"].to_numpy() for k in sides}
 
@@ -121,9 +122,9 @@ def _compare(batches):
         like[:joined] = True
         stretch = np.concatenate([[0], np.cumsum(~like)])
         order = np.lexsort((at, ids, stretch))
-        earliest = order[np.searchsorted(stretch[order], np.arange(stretch[-1] + 1))]
+        earliest, latest = (order[np.searchsorted(stretch[order], np.arange(stretch[-1] + 1), side) - (side == "right")] for side in ("left", "right"))
         spans = np.zeros((n, 4), np.int32)  # words before and after the start of the run; the same for earlier documents
-        for x, y in ((left, right), (np.arange(n), earliest[stretch])):
+        for x, y in ((left, right), (np.arange(n), earliest[stretch]), (np.arange(n), latest[stretch])):
             before, after, same = shared(x, y)
             same &= ids[x] != ids[y]
             for one, other in ((x, y), (y, x)):
@@ -133,8 +134,8 @@ def _compare(batches):
         some = np.flatnonzero(spans[:, 1])
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (row[some], at[some], at[some] - spans[some, 0], at[some] + spans[some, 1], at[some] - spans[some, 2], at[some] + spans[some, 3])] + [pa.nulls(len(some), column[k].type) for k in _EDGE], [*("row", "at", "start", "end", "copy_start", "copy_end"), *(f"edge_{k}" for k in _EDGE)])
         if not edges:
-            edges = [table.take(pa.array(sorted({0, earliest[0]})))]
-        carried = table.take(pa.array(sorted({earliest[-1], n - 1})))
+            edges = [table.take(pa.array(sorted({0, earliest[0], latest[0]})))]
+        carried = table.take(pa.array(sorted({earliest[-1], latest[-1], n - 1})))
     if carried is not None:
         ends = pa.concat_tables([*edges, carried]).combine_chunks()
         yield pa.RecordBatch.from_arrays([ends.column("row").chunk(0), ends.column("at").chunk(0), *(pa.nulls(ends.num_rows, pa.int32()) for _ in range(4)), *(ends.column(k).chunk(0) for k in _EDGE)], [*("row", "at", "start", "end", "copy_start", "copy_end"), *(f"edge_{k}" for k in _EDGE)])
@@ -161,7 +162,7 @@ def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str =
     edge = {"id": kind, "run": "long", "after": "binary", "before": "binary", "room_before": "int", "room_after": "int"}
     schema = f"{_SPANS}, " + ", ".join(f"edge_{k} {v}" for k, v in edge.items())
     compared = stored(stored(context).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, schema))
-    # At most four rows for each partition.
+    # At most six rows for each partition.
     ends = compared.where("edge_run is not null").select(F.col("edge_id").alias("id"), "row", F.col("edge_run").alias("run"), "at", *(F.col(f"edge_{k}").alias(k) for k in _EDGE[2:])).distinct()
     across = ends.coalesce(1).sortWithinPartitions(*order).mapInArrow(_compare, schema)
     spans = compared.unionByName(across).where("start is not null").groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("passages"), F.collect_list(F.when(F.col("copy_end") > F.col("at"), F.struct(F.col("copy_start").alias("start"), F.col("copy_end").alias("end")))).alias("copies"))
