@@ -154,7 +154,7 @@ def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str =
     """
     kept = stored(_suffixes(documents, doc_id, text))
     single = kept.select("row", F.explode(F.arrays_zip("runs", "at")).alias("s")).select("row", F.col("s.runs").alias("run"), F.col("s.at").alias("at"))
-    repeated = single.groupBy("run").count().where("count > 1").select("run")
+    repeated = stored(single.groupBy("run").count().where("count > 1").select("run"))  # so that Spark can split the join where a run is frequent
     found = single.join(repeated, "run").groupBy("row").agg(F.collect_list(F.struct("run", "at")).alias("found"))
     kind = documents.schema[doc_id].dataType.simpleString()
     context = kept.select("id", "row", "words").join(found, "row").mapInArrow(_contexts, f"id {kind}, row long, run long, at int, after binary, before binary, room_before int, room_after int")

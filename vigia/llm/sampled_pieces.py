@@ -18,13 +18,14 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigia.llm.hashing import lists, mix, prefix_sums, slices, span_hashes, text_bytes
 
 #: Text bytes worked on at once.
 SLICE = 2 << 20
-#: Log probability below which nothing is likelier than 1 in 10**26 to be drawn next.
-HOPELESS = -60.0
+#: How far below a path's log probability a way to leave it still matters: by e**-40, less than numbers can tell.
+HOPELESS = 40.0
 SPACE = "▁"
 _LAST = np.uint64((1 << 20) - 1)
 
@@ -89,7 +90,7 @@ def _lattice(data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndar
     other = np.flatnonzero(~alone)  # characters without a piece of their own are written byte by byte
     found.append((other, np.ones(len(other), np.int64), pieces.bytes_first + byte[other].astype(np.int64), np.full(len(other), -10.0)))
     node, size, piece, weight = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.lexsort((node, left[node]))  # from the ends of the words to their starts
+    order = np.argsort((left[node] << 32) + node)  # from the ends of the words to their starts
     node, size, piece, weight = node[order], size[order], piece[order], weight[order]
     rest = left[node]
     total = np.zeros(len(place) + 1)
@@ -103,7 +104,7 @@ def _lattice(data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndar
         total[node[a:b][at]] = most + np.log(np.add.reduceat(np.exp(own - np.repeat(most, many)), at))
         value[a:b] = own
     chance = value - total[node]
-    order = np.lexsort((-chance, node))
+    order = np.argsort((node << 24) + np.minimum(-chance * 1e5, 2**24 - 1).astype(np.int64))
     node, chance = node[order], chance[order]
     first = np.concatenate([[0], np.cumsum(np.bincount(node, minlength=len(place)))])
     upto = np.cumsum(np.exp(chance))
@@ -145,19 +146,33 @@ class Path(NamedTuple):
     before: np.ndarray
 
 
-def _siblings(lattice: Lattice, node_of: np.ndarray, path: Path, seed: np.uint64, height: float, since: int, many: int) -> list[tuple]:
-    """The most promising ways to leave the path at edge ``since`` or later: (height, edge of the path, other edge)."""
-    near = since + np.flatnonzero(path.before[since:-1] > path.before[min(since, len(path.edges))] + HOPELESS)
-    node = node_of[path.edges[near]]
+def _siblings(lattice: Lattice, node_of: np.ndarray, paths: list[tuple], seeds: np.ndarray, many: int) -> tuple[np.ndarray, ...]:
+    """The most promising ways to leave each path: (number of the path, height, edge of the path, other edge).
+
+    ``paths`` has (path, height, first edge where it may be left) of each. The height of a path is
+    its log probability with noise, the largest of all that begin like it.
+    """
+    spans = [(since, int(np.searchsorted(-p.before[:-1], HOPELESS - p.before[min(since, len(p.edges))]))) for p, _, since in paths]
+    flat = lambda x: np.concatenate([np.zeros(0, np.int64), *x])
+    size = np.array([max(0, b - a) for a, b in spans], np.int64)
+    path = np.repeat(np.arange(len(paths)), size)
+    place = flat([np.arange(a, max(a, b)) for a, b in spans])
+    own = flat([p.edges[a:b] for (p, _, _), (a, b) in zip(paths, spans, strict=True)])
+    before = np.concatenate([np.zeros(0), *(p.before[:-1][a:b] for (p, _, _), (a, b) in zip(paths, spans, strict=True))])
+    node = node_of[own]
     count = lattice.first[node + 1] - lattice.first[node]
     of = np.repeat(np.arange(len(node)), count)
-    edge = np.arange(len(of)) - np.repeat(np.cumsum(count) - count - lattice.first[node], count)
-    aside = edge != path.edges[near][of]
-    edge, of = edge[aside], near[of[aside]]
-    reach = path.before[of] + lattice.chance[edge]
-    heights = reach - np.log(np.exp(reach - height) - np.log(_uniform(seed, of * 4096 + edge - lattice.first[node_of[edge]])))
-    best = np.argsort(-heights, kind="stable")[:many]
-    return [(heights[i], int(of[i]), int(edge[i])) for i in best]
+    number = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+    edge = number + lattice.first[node][of]
+    aside = edge != own[of]
+    edge, of, number = edge[aside], of[aside], number[aside]
+    height = np.array([h for _, h, _ in paths])[path[of]]
+    reach = before[of] + lattice.chance[edge]
+    heights = reach - np.log(np.exp(reach - height) - np.log(_uniform(seeds[path[of]], place[of] * 4096 + number)))
+    order = np.lexsort((-heights, path[of]))
+    rank = np.arange(len(order)) - np.searchsorted(path[of][order], path[of][order])
+    best = order[rank < many]
+    return path[of[best]], heights[best], place[of[best]], edge[best]
 
 
 def _sample(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, size: int) -> list[list[tuple[np.ndarray, float, float]]]:
@@ -183,10 +198,10 @@ def _sample(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, size: int) -> li
     waiting: list[list] = [[] for _ in range(len(texts))]
     # The first path of each text: the noisy value of the whole lattice is its own.
     height = -np.log(-np.log(_uniform(salt(np.arange(len(texts)), 999), np.zeros(len(texts)))))
-    begun = [(i, None, height[i], 0) for i in range(len(texts))]
+    begun = [(i, None, height[i], 0, None, None) for i in range(len(texts))]
     for k in range(size):
         node, owner = [], []
-        for i, left, _, _ in begun:  # the rest of the word that is left half-way, and all later words
+        for i, left, *_ in begun:  # the rest of the word that is left half-way, and all later words
             later = first[i] if left is None else left[1] + 1
             own = head[word[later : first[i + 1]]]
             own = own if left is None else np.concatenate([[left[0]], own])
@@ -198,28 +213,27 @@ def _sample(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, size: int) -> li
         seed = mix(np.repeat(salt(np.array([b[0] for b in begun]), k), [n for _, n in owner]) + number.astype(np.uint64) - first[np.repeat([b[0] for b in begun], [n for _, n in owner])].astype(np.uint64))
         words, edges = _draw(lattice, np.concatenate(node), seed)
         bounds = np.searchsorted(words, np.concatenate([[0], np.cumsum([n for _, n in owner])]))
-        following = []
-        for (i, _, high, since), a, b in zip(begun, bounds[:-1], bounds[1:], strict=True):
+        drawn = []
+        for (i, _, high, since, old, other), a, b in zip(begun, bounds[:-1], bounds[1:], strict=True):
             own, places = edges[a:b], number[words[a:b]]
-            if since:
-                old, cut, other = results[i][-1]
-                own, places = np.concatenate([old.edges[: cut], [other], own]), np.concatenate([old.words[: cut + 1], places])
+            if old is not None:
+                own, places = np.concatenate([old.edges[: since - 1], [other], own]), np.concatenate([old.words[:since], places])
             path = Path(own, places, np.concatenate([[0], np.cumsum(lattice.chance[own])]))
-            if since:
-                results[i].pop()
-            results[i].append((path, high))
-            for h, cut, other in _siblings(lattice, node_of, path, salt(i, 1000 + k), high, since, size):
-                heapq.heappush(waiting[i], (-h, cut, other, k))
-            if k + 1 < size and waiting[i]:
+            results[i].append(path)
+            drawn.append((path, high, since))
+        of_text = np.array([b[0] for b in begun])
+        for j, h, cut, other in zip(*(x.tolist() for x in _siblings(lattice, node_of, drawn, salt(of_text, 1000 + k), size)), strict=True):
+            heapq.heappush(waiting[of_text[j]], (-h, cut, other, k))
+        begun = []
+        for i in of_text.tolist() if k + 1 < size else ():
+            if waiting[i]:
                 h, cut, other, of = heapq.heappop(waiting[i])
-                old = results[i][of][0]
-                following.append((i, (lattice.to[other], int(old.words[cut])), -h, cut + 1))
-                results[i].append((old, cut, other))
-        begun = following
+                old = results[i][of]
+                begun.append((i, (lattice.to[other], int(old.words[cut])), -h, cut + 1, old, other))
     out = []
     for i, found in enumerate(results):
         least = -waiting[i][0][0] if waiting[i] else -np.inf  # the value of the first one not drawn
-        out.append([(lattice.piece[p.edges], float(p.before[-1]), float(-np.expm1(-np.exp(min(p.before[-1] - least, 700))))) for p, _ in found])
+        out.append([(lattice.piece[p.edges], float(p.before[-1]), float(-np.expm1(-np.exp(min(p.before[-1] - least, 700))))) for p in found])
     return out
 
 
@@ -259,4 +273,4 @@ def decode(segmented: DataFrame, model: bytes, pieces: str = "pieces") -> DataFr
             yield batch.append_column("text", pa.array([sp.decode(x) if x else "" for x in batch.column(pieces).to_pylist()], pa.string()))
 
     rest = segmented.drop("text")
-    return rest.mapInArrow(join, rest.schema.add("text", "string"))
+    return rest.mapInArrow(join, T.StructType([*rest.schema, T.StructField("text", T.StringType())]))

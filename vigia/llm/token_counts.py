@@ -36,7 +36,7 @@ def assign(token_end: np.ndarray, section_end: np.ndarray, rule: str = "most") -
     A crossing token goes to the section of its first byte, of its last byte, or to the one that
     holds most of its bytes (the earlier one if equal).
     """
-    start = np.concatenate([[0], token_end[:-1]]).astype(np.int64)
+    start = np.concatenate([[0], token_end])[:-1].astype(np.int64)
     first, last = np.searchsorted(section_end, start, "right"), np.searchsorted(section_end, token_end - 1, "right")
     crossing = first != last
     chosen = (last if rule == "last" else first).copy()
