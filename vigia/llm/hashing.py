@@ -55,9 +55,14 @@ def prefix_sums(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def shifts(sums: np.ndarray) -> np.ndarray:
+    """Factors for each place: (sums[end] - sums[start]) * shifts[start] names values[start:end], whatever its place."""
+    return _power(_INVERSE, len(sums))
+
+
 def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """The hash of values[start:end] for each span, whatever its place."""
-    return mix((sums[end] - sums[start]) * _power(_INVERSE, len(sums))[start])
+    return mix((sums[end] - sums[start]) * shifts(sums)[start])
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

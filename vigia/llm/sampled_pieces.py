@@ -20,14 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigia.llm.hashing import lists, mix, prefix_sums, slices, span_hashes, text_bytes
+from vigia.llm.hashing import lists, mix, prefix_sums, shifts, slices, span_hashes, text_bytes
 
 #: Text bytes worked on at once.
-SLICE = 2 << 20
+SLICE = 4 << 20
 #: How far below a path's log probability a way to leave it still matters: by e**-40, less than numbers can tell.
 HOPELESS = 40.0
 SPACE = "▁"
-_LAST = np.uint64((1 << 20) - 1)
+_REST = np.uint64(64 - 20)
+_SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
 
 class Pieces(NamedTuple):
@@ -38,7 +39,8 @@ class Pieces(NamedTuple):
     weights: np.ndarray
     bytes_first: int
     longest: int
-    maybe: np.ndarray  # whether any piece has these last bits of its hash
+    begun: np.ndarray  # the first piece whose hash begins with these bits, or -1
+    alike: int  # pieces whose hashes begin with the same bits, at most
 
 
 def load_pieces(model: bytes) -> Pieces:
@@ -47,12 +49,14 @@ def load_pieces(model: bytes) -> Pieces:
     some = [i for i in range(sp.get_piece_size()) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
     text = [sp.id_to_piece(i).replace(SPACE, " ").encode() for i in some]
     end = np.cumsum([len(t) for t in text])
-    hashes = span_hashes(prefix_sums(np.frombuffer(b"".join(text), np.uint8)), np.concatenate([[0], end[:-1]]), end)
+    start, sums = np.concatenate([[0], end[:-1]]), prefix_sums(np.frombuffer(b"".join(text), np.uint8))
+    hashes = (sums[end] - sums[start]) * shifts(sums)[start] * _SPREAD
     order = np.argsort(hashes)
     weights = np.array([-np.log(10 - sp.get_score(i)) if sp.get_score(i) <= 0 else sp.get_score(i) for i in some])
-    maybe = np.zeros(1 << 20, bool)
-    maybe[hashes & _LAST] = True
-    return Pieces(hashes[order], np.array(some)[order], weights[order], sp.piece_to_id("<0x00>"), max(len(t) for t in text), maybe)
+    begun = np.full(1 << 20, -1, np.int32)
+    bits, first, many = np.unique(hashes[order] >> _REST, return_index=True, return_counts=True)
+    begun[bits] = first
+    return Pieces(hashes[order], np.array(some)[order], weights[order], sp.piece_to_id("<0x00>"), max(len(t) for t in text), begun, int(many.max()))
 
 
 class Lattice(NamedTuple):
@@ -75,14 +79,20 @@ def _lattice(data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndar
     found, alone = [], np.zeros(len(place), bool)
     width = np.select([byte < 0x80, byte < 0xC0, byte < 0xE0, byte < 0xF0], [1, 0, 2, 3], 4)
     begun = np.flatnonzero(width > 0)
+    at = place[begun]
+    room, base, shift = left[begun], sums[at], shifts(sums)[at] * _SPREAD
     for n in range(1, pieces.longest + 1):
-        begun = begun[left[begun] >= n]
+        fits = room >= n
+        begun, room, base, shift = begun[fits], room[fits], base[fits], shift[fits]
         if not len(begun):
             break
-        h = span_hashes(sums, place[begun], place[begun] + n)
-        likely = pieces.maybe[h & _LAST]
-        node, h = begun[likely], h[likely]
-        at = np.minimum(np.searchsorted(pieces.hashes, h), len(pieces.hashes) - 1)
+        h = (sums[place[begun] + n] - base) * shift
+        at = pieces.begun[h >> _REST]
+        likely = np.flatnonzero(at >= 0)
+        node, h, at = begun[likely], h[likely], at[likely]
+        for _ in range(pieces.alike - 1):
+            at += pieces.hashes[at] < h
+            np.minimum(at, len(pieces.hashes) - 1, out=at)
         fits = pieces.hashes[at] == h
         node, at = node[fits], at[fits]
         alone[node[width[node] == n]] = True
@@ -90,7 +100,7 @@ def _lattice(data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndar
     other = np.flatnonzero(~alone)  # characters without a piece of their own are written byte by byte
     found.append((other, np.ones(len(other), np.int64), pieces.bytes_first + byte[other].astype(np.int64), np.full(len(other), -10.0)))
     node, size, piece, weight = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.argsort((left[node] << 32) + node)  # from the ends of the words to their starts
+    order = np.argsort((left[node] << 32) + (node << 6) + size)  # from the ends of the words to their starts
     node, size, piece, weight = node[order], size[order], piece[order], weight[order]
     rest = left[node]
     total = np.zeros(len(place) + 1)
@@ -104,7 +114,7 @@ def _lattice(data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndar
         total[node[a:b][at]] = most + np.log(np.add.reduceat(np.exp(own - np.repeat(most, many)), at))
         value[a:b] = own
     chance = value - total[node]
-    order = np.argsort((node << 24) + np.minimum(-chance * 1e5, 2**24 - 1).astype(np.int64))
+    order = np.argsort((node << 30) + (np.minimum(-chance * 1e5, 2**24 - 1).astype(np.int64) << 6) + size)
     node, chance = node[order], chance[order]
     first = np.concatenate([[0], np.cumsum(np.bincount(node, minlength=len(place)))])
     upto = np.cumsum(np.exp(chance))
@@ -187,6 +197,8 @@ def _sample(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, size: int) -> li
     starts[at[:-1][np.diff(at) > 0]] = True
     start = np.flatnonzero(starts)
     end = np.append(start[1:], len(data))
+    if not len(start):
+        return [[(np.zeros(0, np.int64), 0.0, 1.0)] for _ in range(len(texts))]
     sums = prefix_sums(data)
     _, some, word = np.unique(span_hashes(sums, start, end), return_index=True, return_inverse=True)
     lattice, head = _lattice(data, sums, start[some], end[some], pieces)
