@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from vigia.llm.hashing import lists, mix, prefix_sums, shifts, slices, span_hashes, text_bytes
 
 #: Text bytes worked on at once.
-SLICE = 4 << 20
+SLICE = 1 << 20
 #: How far below a path's log probability a way to leave it still matters: by e**-40, less than numbers can tell.
 HOPELESS = 40.0
 SPACE = "▁"
