@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.geometry import grid_cell, polygon_edges, strictly_inside_edges
 from vigia.operators.broadcast import broadcast_if_small
+from vigia.sources.tables import stored
 
 DEFAULT_CELL = 0.002
 
@@ -58,15 +59,14 @@ def zone_cover(zones: DataFrame, polygon_col: str = "polygon", cell_size: float
     centre_inside = strictly_inside_edges(F.col("_all_edges"), x0 + s / 2, y0 + s / 2)
     z = z.withColumn("_touching", touching)
     z = z.where(F.col("_touching") | centre_inside)
-    # The cover is small and bounded by zone geometry, and every point join probes it, so it is
-    # built once per session and kept in memory.
-    return z.select(
+    # The cover is small and bounded by zone geometry, and every point join of a run probes it.
+    return stored(z.select(
         *keep,
         "_cell_x",
         "_cell_y",
         (~F.col("_touching")).alias("_full"),
         F.when(F.col("_touching"), F.col("_row_edges")).otherwise(F.array().cast(z.schema["_row_edges"].dataType)).alias("_edges"),
-    ).cache()
+    ))
 
 
 def polygon_join(

@@ -176,13 +176,16 @@ def incident_zone_assignment(facts: DataFrame, cover: DataFrame) -> DataFrame:
 
 def incidents_outside_neighborhoods(facts: DataFrame, cover: DataFrame) -> DataFrame:
     """Per year and layout: facts, facts in no neighborhood, and their share."""
-    pts = facts.select(F.col("fact_id").alias("_fid"), "year", "layout", "longitude", "latitude")
+    pts = facts.select("year", "layout", "longitude", "latitude")
     hits = polygon_join(pts, None, "longitude", "latitude", how="left", cover=cover)
-    per_fact = hits.groupBy("_fid", "year", "layout").agg(F.count("neighborhood").alias("_zones"))
-    return per_fact.groupBy("year", "layout").agg(
-        F.count(F.lit(1)).alias("facts"),
-        F.count_if(F.col("_zones") == 0).alias("outside"),
-    ).withColumn("share", F.col("outside") / F.col("facts"))
+    # A fact in no neighborhood has exactly one row here, so counts are all that moves.
+    outside = hits.where(F.col("neighborhood").isNull()).groupBy("year", "layout").agg(F.count(F.lit(1)).alias("_outside"))
+    return (
+        pts.groupBy("year", "layout").agg(F.count(F.lit(1)).alias("facts"))
+        .join(outside, ["year", "layout"], "left")
+        .select("year", "layout", "facts", F.coalesce("_outside", F.lit(0)).alias("outside"))
+        .withColumn("share", F.col("outside") / F.col("facts"))
+    )
 
 
 def commune_polygon_density(facts: DataFrame, communes: DataFrame) -> DataFrame:

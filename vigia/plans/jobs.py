@@ -419,7 +419,7 @@ def replace_incident_year(spark: SparkSession, base: str, fact_table: str | None
                           ) -> DataFrame:
     """Rebuild the facts of ``year`` in a stored fact table, leaving other years untouched.
 
-    The fact table is partitioned by year; only that partition is overwritten. Types and subtypes
+    The fact table is partitioned by year; only that year's folder is overwritten. Types and subtypes
     are resolved against the whole of both report tables. Returns the resulting fact table.
     """
     if fact_table is None:
@@ -431,5 +431,6 @@ def replace_incident_year(spark: SparkSession, base: str, fact_table: str | None
         fact_table = f"{wl}/crimes"
     wh = _wh(spark, base)
     fresh = wh.crimes.where(F.col("year") == year)
-    write_table(fresh, fact_table, mode="overwrite", partition_by=["year"], dynamic=True)
+    # Written to the year's own folder, so that a year without facts ends empty.
+    write_table(fresh.drop("year"), f"{fact_table}/year={year}")
     return spark.read.parquet(fact_table).select(*W.FACT_COLUMNS)

@@ -25,7 +25,7 @@ from vigia.functions.text import decimal_or_null, is_all_digits, whole_number_or
 from vigia.operators.broadcast import broadcast_if_small
 from vigia.operators.keys import with_sequential_id
 from vigia.operators.polygon_join import polygon_join, zone_cover
-from vigia.sources.tables import RawTables, read_table
+from vigia.sources.tables import RawTables, read_table, stored
 
 FACT_COLUMNS = [
     "fact_id", "layout", "source_id", "fecha", "hour", "year", "longitude", "latitude",
@@ -160,10 +160,10 @@ def clean_reports(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
 def label_pairs(clean: DataFrame) -> DataFrame:
     """Distinct (type, subtype) label pairs of the cleaned rows, NULLs included.
 
-    One pass over the reports; both label dimensions derive from this small table, which is kept
-    in memory because the fact build and both dimensions read it.
+    One pass over the reports; both label dimensions derive from this small table, which is stored
+    because the fact build and both dimensions read it. A later run stores its own.
     """
-    return clean.select("tipo_delito", "subtipo_delito").distinct().cache()
+    return stored(clean.select("tipo_delito", "subtipo_delito").distinct())
 
 
 def build_crime_types(pairs: DataFrame) -> DataFrame:
@@ -215,6 +215,14 @@ def label_lookup(types: DataFrame, subtypes: DataFrame) -> DataFrame:
     return by_subtype.unionByName(by_type)
 
 
+def yearly_id(row: F.Column, year: F.Column) -> F.Column:
+    """An id that no other row of any year has, also when one year is rebuilt on its own.
+
+    The year of the calendar, below 8, takes the lowest bits, so any number of tasks may count rows.
+    """
+    return row * F.lit(8).cast("long") + (year - cal.CALENDAR_START.year).cast("long")
+
+
 def resolve_facts(candidates: DataFrame, lookup: DataFrame) -> DataFrame:
     """Facts of the candidate rows with type and subtype resolved and keys attached.
 
@@ -225,8 +233,7 @@ def resolve_facts(candidates: DataFrame, lookup: DataFrame) -> DataFrame:
         "_label", F.coalesce(F.col("subtipo_delito"), F.col("tipo_delito"))
     )
     joined = keyed.join(broadcast_if_small(lookup), ["_by_subtype", "_label"], "left")
-    # The year in the high bits keeps ids unique when one year is rebuilt on its own.
-    fact_id = F.shiftleft(F.year("fecha").cast("long"), 48) + F.monotonically_increasing_id()
+    fact_id = yearly_id(F.monotonically_increasing_id(), F.year("fecha"))
     return joined.select(
         fact_id.alias("fact_id"),
         "layout", "source_id", "fecha", "hour",
@@ -343,7 +350,7 @@ class Warehouse:
     @cached_property
     def subway_stations(self) -> DataFrame:
         return self._pick("subway_stations",
-                          lambda: load_subway_stations(self.raw.subway_stops, self.neighborhoods).cache())
+                          lambda: stored(load_subway_stations(self.raw.subway_stops, self.neighborhoods)))
 
     @cached_property
     def police_stations(self) -> DataFrame:
@@ -367,11 +374,11 @@ class Warehouse:
 
     @cached_property
     def crime_type(self) -> DataFrame:
-        return self._pick("crime_type", lambda: build_crime_types(self.label_pairs).cache())
+        return self._pick("crime_type", lambda: stored(build_crime_types(self.label_pairs)))
 
     @cached_property
     def crime_subtype(self) -> DataFrame:
-        return self._pick("crime_subtype", lambda: build_crime_subtypes(self.label_pairs, self.crime_type).cache())
+        return self._pick("crime_subtype", lambda: stored(build_crime_subtypes(self.label_pairs, self.crime_type)))
 
     @cached_property
     def crimes(self) -> DataFrame:

@@ -8,10 +8,12 @@ declared schema so the rest of the build is independent of the storage format.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from vigia.session import exists
+from vigia.session import exists, scratch_location
 from vigia.sources.schemas import RAW_SCHEMAS
 
 
@@ -100,3 +102,14 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in the cluster's checkpoint folder, and read from there.
+
+    It cuts the lineage: a lost executor repeats no work before this table, and rows and row
+    numbers stay the same however often later steps read them.
+    """
+    path = scratch_location(df.sparkSession, f"step-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
