@@ -35,7 +35,13 @@ def _anchors(runs: np.ndarray, first: np.ndarray) -> np.ndarray:
         keys = np.minimum(keys[:-step], keys[step:]) if len(keys) > step else keys[:0]
         width += step
     room = np.repeat(first[1:], np.diff(first))[: len(keys)] - np.arange(len(keys))
-    return np.unique(keys[room >= AROUND] & ((np.uint64(1) << _BITS) - np.uint64(1))).astype(np.int64)
+    at = np.unique(keys[room >= AROUND] & ((np.uint64(1) << _BITS) - np.uint64(1))).astype(np.int64)
+    if not len(at):
+        return at
+    # Text that repeats a few words over and over has the same run again and again: a few of them do.
+    new = np.concatenate([[True], (runs[at[1:]] != runs[at[:-1]]) | (np.diff(np.searchsorted(first, at, "right")) > 0)])
+    part = (at - at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]) // (AROUND // 2)
+    return at[new | np.concatenate([[True], part[1:] != part[:-1]])]
 
 
 def _suffixes(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -154,7 +160,7 @@ def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str =
     """
     kept = stored(_suffixes(documents, doc_id, text))
     single = kept.select("row", F.explode(F.arrays_zip("runs", "at")).alias("s")).select("row", F.col("s.runs").alias("run"), F.col("s.at").alias("at"))
-    repeated = stored(single.groupBy("run").count().where("count > 1").select("run"))  # so that Spark can split the join where a run is frequent
+    repeated = stored(single.groupBy("run").agg(F.min("row").alias("one"), F.max("row").alias("other")).where("one <> other").select("run"))  # so that Spark can split the join where a run is frequent
     found = single.join(repeated, "run").groupBy("row").agg(F.collect_list(F.struct("run", "at")).alias("found"))
     kind = documents.schema[doc_id].dataType.simpleString()
     context = kept.select("id", "row", "words").join(found, "row").mapInArrow(_contexts, f"id {kind}, row long, run long, at int, after binary, before binary, room_before int, room_after int")
