@@ -15,8 +15,7 @@ from vigia.llm.near_duplicates import near_duplicates
 from vigia.llm.repeated_passages import without_copies
 from vigia.llm.resampling import resample
 from vigia.llm.sampled_pieces import sample_segmentations
-from vigia.llm.scratch import stored
-from vigia.sources.tables import read_table
+from vigia.sources.tables import read_table, stored
 
 
 def choose_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
