@@ -48,9 +48,9 @@ def test_segmentations_differ_and_stand_for_the_text(spark, documents):
 
 
 def test_draws_follow_the_chances_without_replacement():
-    pieces = sampled_pieces.load_pieces(tokenizer_file("piece_bpe_32k.model"))
+    known = sampled_pieces.KnownWords(sampled_pieces.load_pieces(tokenizer_file("piece_bpe_32k.model")))
     n = 6000
-    found = sampled_pieces._sample(pa.array([" été  x"] * n), np.random.default_rng(0).integers(0, 2**63, n, np.uint64), pieces, 2)
+    found = sampled_pieces._sample(pa.array([" été  x"] * n), np.random.default_rng(0).integers(0, 2**63, n, np.uint64), known, 2)
     chance = {tuple(p): math.exp(log) for x in found for p, log, _ in x}
     pairs = Counter((tuple(a[0]), tuple(b[0])) for a, b in found)
     for (a, b), count in pairs.most_common(4):

@@ -24,6 +24,8 @@ from vigia.llm.hashing import lists, mix, prefix_sums, shifts, slices, span_hash
 
 #: Text bytes worked on at once.
 SLICE = 1 << 20
+#: Edges of known words that a task keeps for its later slices, about 28 bytes each.
+KEPT_EDGES = 4_000_000
 #: How far below a path's log probability a way to leave it still matters: by e**-40, less than numbers can tell.
 HOPELESS = 40.0
 SPACE = "▁"
@@ -67,6 +69,7 @@ class Lattice(NamedTuple):
     chance: np.ndarray  # log probability of the edge, given its node
     upto: np.ndarray  # probability of the edge or an earlier one, given its node
     to: np.ndarray  # -1: the word is complete
+    node: np.ndarray  # that each edge leaves
 
 
 def _lattice(data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndarray, pieces: Pieces) -> tuple[Lattice, np.ndarray]:
@@ -120,7 +123,42 @@ def _lattice(data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndar
     upto = np.cumsum(np.exp(chance))
     upto -= np.concatenate([[0], upto])[first[node]]
     to = np.where(size[order] == left[node], -1, node + size[order])
-    return Lattice(first, piece[order], chance, upto, to), head
+    return Lattice(first, piece[order].astype(np.int32), chance, upto, to.astype(np.int32), node.astype(np.int32)), head
+
+
+def _joined(a: Lattice, b: Lattice) -> Lattice:
+    """Both lattices in one; the nodes of ``b`` come after those of ``a``."""
+    nodes, edges = np.int32(len(a.first) - 1), len(a.piece)
+    moved = Lattice(b.first + edges, b.piece, b.chance, b.upto, np.where(b.to < 0, b.to, b.to + nodes), b.node + nodes)
+    return Lattice(*(np.concatenate(x) for x in zip(a._replace(first=a.first[:-1]), moved, strict=True)))
+
+
+class KnownWords:
+    """Keeps the lattice of words that occurred repeatedly, since later slices mostly have them too."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+        self.hashes, self.heads = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        none, some = np.zeros(0, np.int32), np.zeros(0)
+        self.lattice = Lattice(np.zeros(1, np.int64), none, some, some, none, none)
+
+    def lattice_of(self, data: np.ndarray, sums: np.ndarray, hashes: np.ndarray, start: np.ndarray, end: np.ndarray, count: np.ndarray) -> tuple[Lattice, np.ndarray]:
+        """A lattice that has the words given, which differ, and the first node of each."""
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[at] != hashes
+        new |= at == len(self.hashes)
+        heads = np.append(self.heads, 0)[at]
+        lattice = self.lattice
+        for keep, some in ((True, new & (count > 1)), (False, new & (count == 1))):
+            if some.any():
+                more, begun = _lattice(data, sums, start[some], end[some], self.pieces)
+                heads[some] = begun + len(lattice.first) - 1
+                lattice = _joined(lattice, more)
+                if keep and len(lattice.piece) <= KEPT_EDGES:
+                    known, place = np.concatenate([self.hashes, hashes[some]]), np.concatenate([self.heads, heads[some]])
+                    order = np.argsort(known)
+                    self.hashes, self.heads, self.lattice = known[order], place[order], lattice
+        return lattice, heads
 
 
 def _uniform(seed: np.ndarray, number: np.ndarray) -> np.ndarray:
@@ -156,7 +194,7 @@ class Path(NamedTuple):
     before: np.ndarray
 
 
-def _siblings(lattice: Lattice, node_of: np.ndarray, paths: list[tuple], seeds: np.ndarray, many: int) -> tuple[np.ndarray, ...]:
+def _siblings(lattice: Lattice, paths: list[tuple], seeds: np.ndarray, many: int) -> tuple[np.ndarray, ...]:
     """The most promising ways to leave each path: (number of the path, height, edge of the path, other edge).
 
     ``paths`` has (path, height, first edge where it may be left) of each. The height of a path is
@@ -169,7 +207,7 @@ def _siblings(lattice: Lattice, node_of: np.ndarray, paths: list[tuple], seeds:
     place = flat([np.arange(a, max(a, b)) for a, b in spans])
     own = flat([p.edges[a:b] for (p, _, _), (a, b) in zip(paths, spans, strict=True)])
     before = np.concatenate([np.zeros(0), *(p.before[:-1][a:b] for (p, _, _), (a, b) in zip(paths, spans, strict=True))])
-    node = node_of[own]
+    node = lattice.node[own]
     count = lattice.first[node + 1] - lattice.first[node]
     of = np.repeat(np.arange(len(node)), count)
     number = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
@@ -185,7 +223,7 @@ def _siblings(lattice: Lattice, node_of: np.ndarray, paths: list[tuple], seeds:
     return path[of[best]], heights[best], place[of[best]], edge[best]
 
 
-def _sample(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, size: int) -> list[list[tuple[np.ndarray, float, float]]]:
+def _sample(texts: pa.Array, seeds: np.ndarray, known: KnownWords, size: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text up to ``size`` different (pieces, log probability, inclusion probability)."""
     texts = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), SPACE, " ")
     nothing, blank = (pa.scalar(x, pa.large_string()) for x in ("", " "))
@@ -200,9 +238,8 @@ def _sample(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, size: int) -> li
     if not len(start):
         return [[(np.zeros(0, np.int64), 0.0, 1.0)] for _ in range(len(texts))]
     sums = prefix_sums(data)
-    _, some, word = np.unique(span_hashes(sums, start, end), return_index=True, return_inverse=True)
-    lattice, head = _lattice(data, sums, start[some], end[some], pieces)
-    node_of = np.repeat(np.arange(len(lattice.first) - 1), np.diff(lattice.first))
+    hashes, some, word, count = np.unique(span_hashes(sums, start, end), return_index=True, return_inverse=True, return_counts=True)
+    lattice, head = known.lattice_of(data, sums, hashes, start[some], end[some], count)
     first = np.searchsorted(start, at)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     salt = lambda i, k: mix(np.atleast_1d(seeds[i]) + np.uint64((k + 1) << 32))
@@ -234,7 +271,7 @@ def _sample(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, size: int) -> li
             results[i].append(path)
             drawn.append((path, high, since))
         of_text = np.array([b[0] for b in begun])
-        for j, h, cut, other in zip(*(x.tolist() for x in _siblings(lattice, node_of, drawn, salt(of_text, 1000 + k), size)), strict=True):
+        for j, h, cut, other in zip(*(x.tolist() for x in _siblings(lattice, drawn, salt(of_text, 1000 + k), size)), strict=True):
             heapq.heappush(waiting[of_text[j]], (-h, cut, other, k))
         begun = []
         for i in of_text.tolist() if k + 1 < size else ():
@@ -260,9 +297,9 @@ def sample_segmentations(documents: DataFrame, model: bytes, size: int = 2, doc_
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def draw(batches):
-        pieces = load_pieces(shared.value)
+        known = KnownWords(load_pieces(shared.value))
         for batch in slices(batches, "text", SLICE):
-            found = _sample(batch.column("text"), batch.column("seed").to_numpy().view(np.uint64), pieces, size)
+            found = _sample(batch.column("text"), batch.column("seed").to_numpy().view(np.uint64), known, size)
             many = np.array([len(x) for x in found])
             flat = [y for x in found for y in x]
             values = np.concatenate([np.zeros(0, np.int64), *(y[0] for y in flat)]).astype(np.int32)
