@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigia.functions.geometry import BUFFER_SEGMENTS, BUFFER_STEP, buffer_area_m2, parse_polygon_text, polygon_area
-from vigia.operators.buffer_join import buffer_join
+from vigia.operators.buffer_join import buffer_join, merged_buffer_join
 from vigia.operators.nearest import nearest_site
 from vigia.operators.polygon_join import polygon_join, zone_cover
 from vigia.operators.union_area import union_area
@@ -133,19 +133,23 @@ def test_nearest_ties_go_to_smallest_name(spark):
     assert out[2] is None
 
 
-def test_nearest_grid_search_matches_broadcast(spark):
-    import random
-
+@pytest.mark.parametrize("cell", [0.05, 0.5, 30.0])
+def test_nearest_matches_all_distances(spark, cell):
     rnd = random.Random(7)
-    pts = spark.createDataFrame([(i, rnd.uniform(0, 10), rnd.uniform(0, 10)) for i in range(300)] + [(999, 80.0, -40.0)],
-                                "pid int, x double, y double")
-    sites = spark.createDataFrame([(f"s{i:03d}", rnd.uniform(0, 10), rnd.uniform(0, 10)) for i in range(40)],
-                                  "name string, sx double, sy double")
-    a = {r.pid: (r.nearest.name, r.nearest.distance) for r in
-         nearest_site(pts, sites, "x", "y", "sx", "sy", ["name"]).collect()}
-    b = {r.pid: (r.nearest.name, r.nearest.distance) for r in
-         nearest_site(pts, sites, "x", "y", "sx", "sy", ["name"], max_broadcast_sites=5, first_cell=0.5).collect()}
-    assert a == b
+    points = [(i, rnd.uniform(0, 10), rnd.uniform(0, 10)) for i in range(300)] + [(999, 80.0, -40.0), (1000, 2.0, 2.0)]
+    places = [(f"s{i:03d}", rnd.uniform(0, 10), rnd.uniform(0, 10)) for i in range(40)] + [("b", 2.0, 2.25), ("a", 2.25, 2.0)]
+    pts = spark.createDataFrame(points, "pid int, x double, y double")
+    sites = spark.createDataFrame(places, "name string, sx double, sy double")
+    found = {r.pid: (r.nearest.distance, r.nearest.name) for r in nearest_site(pts, sites, "x", "y", "sx", "sy", ["name"], cell=cell).collect()}
+    assert found == {i: min((math.sqrt((sx - x) ** 2 + (sy - y) ** 2), n) for n, sx, sy in places) for i, x, y in points}
+    assert [r.nearest for r in nearest_site(pts.limit(2), sites.limit(0), "x", "y", "sx", "sy", ["name"]).collect()] == [None, None]
+
+
+def test_merged_buffers_take_each_point_once(spark):
+    pts = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.5, 0.0), (3, 9.0, 9.0), (4, None, 0.0)], "pid int, x double, y double")
+    sites = spark.createDataFrame([("u", 0.0, 0.5), ("u", 0.5, 0.0), ("v", 1.0, 0.0), ("v", None, None)], "unit string, sx double, sy double")
+    found = merged_buffer_join(pts, sites, "unit", "x", "y", "sx", "sy", 1.2)
+    assert sorted((r.unit, r.pid) for r in found.collect()) == [("u", 1), ("u", 2), ("v", 1), ("v", 2)]
 
 
 def _gon(cx, cy, r):

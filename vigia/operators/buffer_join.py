@@ -52,3 +52,17 @@ def buffer_join(
         & inside_buffer(F.col(px) - F.col(sx), F.col(py) - F.col(sy), radius)
     )
     return pts.join(cells, cond, how).drop("_pcx", "_pcy", "_cell_x", "_cell_y")
+
+
+def merged_buffer_join(points: DataFrame, sites: DataFrame, unit: str, px: str, py: str, sx: str, sy: str, radius: float) -> DataFrame:
+    """``points`` with ``unit``, once for each unit that has the point inside any buffer of its sites.
+
+    The centres of a unit that reach a cell travel together, so a point meets each unit once and
+    nothing has to be made distinct afterwards.
+    """
+    s = 2 * float(radius)
+    centres = site_cells(sites.select(unit, F.col(sx).alias("_x"), F.col(sy).alias("_y")), "_x", "_y", radius, s)
+    units = centres.groupBy(unit, "_cell_x", "_cell_y").agg(F.collect_set(F.struct("_x", "_y")).alias("_centres"))
+    keyed = points.withColumns({"_cell_x": grid_cell(F.col(px), s), "_cell_y": grid_cell(F.col(py), s)})
+    inside = F.exists("_centres", lambda c: inside_buffer(F.col(px) - c["_x"], F.col(py) - c["_y"], radius))
+    return keyed.join(broadcast_if_small(units), ["_cell_x", "_cell_y"]).where(inside).drop("_cell_x", "_cell_y", "_centres")

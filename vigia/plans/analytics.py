@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.geometry import SQ_DEGREE_M2, buffer_area_m2, grid_cell, polygon_area
-from vigia.operators.buffer_join import buffer_join
+from vigia.operators.buffer_join import buffer_join, merged_buffer_join
 from vigia.operators.nearest import nearest_site
 from vigia.operators.pareto import pareto_cut
 from vigia.operators.polygon_join import polygon_join, zone_cover
@@ -391,15 +391,14 @@ def path_buffer_union_area(paths: DataFrame, schools: DataFrame, radius: float =
 
 def school_path_buffer_density(facts: DataFrame, paths: DataFrame, schools: DataFrame,
                                radius: float = SCHOOL_RADIUS) -> DataFrame:
-    """Per unit and year: distinct facts inside the union of its school buffers, per m² of it."""
+    """Per unit and year: facts inside the union of its school buffers, per m² of it."""
     units = path_units(paths, schools).where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
     unit_key = F.to_json(F.struct("path_id", "neighborhood"))
     sites = units.select(unit_key.alias("_unit"), F.col("longitude").alias("_sx"), F.col("latitude").alias("_sy")) \
         .distinct()
-    pts = facts.select(F.col("fact_id").alias("_fid"), "year", "longitude", "latitude")
-    hits = buffer_join(pts, sites, "longitude", "latitude", "_sx", "_sy", radius)
-    counts = hits.select("_unit", "_fid", "year").distinct().groupBy("_unit", "year").agg(
-        F.count(F.lit(1)).alias("crimes_amount"))
+    hits = merged_buffer_join(facts.select("year", "longitude", "latitude"), sites, "_unit", "longitude", "latitude",
+                              "_sx", "_sy", radius)
+    counts = hits.groupBy("_unit", "year").agg(F.count(F.lit(1)).alias("crimes_amount"))
     areas = union_area(units, ["path_id", "neighborhood"], "longitude", "latitude", radius).withColumn(
         "_unit", unit_key)
     return counts.join(areas.drop("path_id", "neighborhood"), "_unit").join(

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from vigia.plans import analytics as A
 from vigia.plans import quality as Q
+from vigia.plans import rollups as R
 from vigia.plans import warehouse as W
 from vigia.plans.warehouse import Warehouse
 from vigia.session import scratch_location
@@ -243,6 +244,43 @@ def path_safety_classes(spark: SparkSession, base: str) -> DataFrame:
     return A.path_safety_classes(path_safety_scores(spark, base))
 
 
+def commune_statistics(spark: SparkSession, base: str) -> DataFrame:
+    wh = _wh(spark, base)
+    return R.commune_statistics(wh.crime_statistics, wh.neighborhoods)
+
+
+def station_year_rank(spark: SparkSession, base: str) -> DataFrame:
+    return R.station_year_rank(subway_buffer_density(spark, base))
+
+
+def weapon_use_share(spark: SparkSession, base: str) -> DataFrame:
+    wh = _wh(spark, base)
+    return R.weapon_use_share(wh.layout_b_facts("uso_armas"), wh.cover)
+
+
+def victims_by_type(spark: SparkSession, base: str) -> DataFrame:
+    return R.victims_by_type(_wh(spark, base).layout_b_facts("victimas"))
+
+
+def hotspot_scores(spark: SparkSession, base: str) -> DataFrame:
+    wh = _wh(spark, base)
+    return R.hotspot_scores(wh.facts, wh.cover)
+
+
+def site_crime_correlation(spark: SparkSession, base: str) -> DataFrame:
+    wh = _wh(spark, base)
+    sites = {"subway": wh.subway_stations, "police": wh.police_stations, "school": wh.schools}
+    return R.site_crime_correlation(wh.crime_statistics, wh.neighborhoods, sites)
+
+
+def crime_cube(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Write the cube of crime counts, replacing the one before; returns the stored table."""
+    wh = _wh(spark, base)
+    location = location or default_location(spark, "cube", base)
+    write_table(R.crime_cube(wh.facts, wh.cover, wh.neighborhoods), location)
+    return spark.read.parquet(location)
+
+
 # ---------------------------------------------------------------------------------------------
 # Quality
 
@@ -268,6 +306,12 @@ def incident_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return Q.incident_quarantine(raw.crime_reports_a, raw.crime_reports_b)
 
 
+def load_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """What became of every report row: rejected for a reason, or loaded."""
+    wh = _wh(spark, base)
+    return R.load_reconciliation(wh.reports.select("layout", Q.quarantine_reason().alias("reason")), wh.facts)
+
+
 def subtype_label_collisions(spark: SparkSession, base: str) -> DataFrame:
     wh = _wh(spark, base)
     return Q.subtype_label_collisions(wh.crime_subtype, wh.facts)

@@ -120,23 +120,24 @@ def build_calendar(spark: SparkSession, start: dt.date = cal.CALENDAR_START, end
 # Incident reports
 
 
-def conformed_reports(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
+def conformed_reports(raw_a: DataFrame, raw_b: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Both raw layouts in one shape, before any row is removed.
 
     ``lat_text``/``long_text`` keep layout B's coordinate text for the cleaning rules; layout A's
-    coordinates are numbers already.
+    coordinates are numbers already. ``extra`` columns of layout B are NULL in layout A.
     """
     a = raw_a.select(
         F.lit("A").alias("layout"), F.col("id").cast("string").alias("source_id"), "fecha", "franja_horaria",
         "tipo_delito", "subtipo_delito",
         F.col("lat").cast("double").alias("latitude"), F.col("long").cast("double").alias("longitude"),
         F.lit(None).cast("string").alias("lat_text"), F.lit(None).cast("string").alias("long_text"),
+        *[F.lit(None).cast(raw_b.schema[c].dataType).alias(c) for c in extra],
     )
     b = raw_b.select(
         F.lit("B").alias("layout"), F.col("id_mapa").alias("source_id"), "fecha", "franja_horaria",
         "tipo_delito", "subtipo_delito",
         decimal_or_null("lat").alias("latitude"), decimal_or_null("long").alias("longitude"),
-        F.col("lat").alias("lat_text"), F.col("long").alias("long_text"),
+        F.col("lat").alias("lat_text"), F.col("long").alias("long_text"), *extra,
     )
     return a.unionByName(b)
 
@@ -151,10 +152,10 @@ def coordinate_sd() -> F.Column:
     )
 
 
-def clean_reports(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
+def clean_reports(raw_a: DataFrame, raw_b: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Report rows kept by cleaning: hour NULL or all digits, and no 'SD' coordinate in layout B."""
-    rows = conformed_reports(raw_a, raw_b)
-    return rows.where(~hour_not_digits() & ~coordinate_sd()).select(*CLEAN_COLUMNS)
+    rows = conformed_reports(raw_a, raw_b, extra)
+    return rows.where(~hour_not_digits() & ~coordinate_sd()).select(*CLEAN_COLUMNS, *extra)
 
 
 def label_pairs(clean: DataFrame) -> DataFrame:
@@ -223,7 +224,7 @@ def yearly_id(row: F.Column, year: F.Column) -> F.Column:
     return row * F.lit(8).cast("long") + (year - cal.CALENDAR_START.year).cast("long")
 
 
-def resolve_facts(candidates: DataFrame, lookup: DataFrame) -> DataFrame:
+def resolve_facts(candidates: DataFrame, lookup: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Facts of the candidate rows with type and subtype resolved and keys attached.
 
     A row with a subtype gets one fact per subtype row carrying that label (whatever the row's own
@@ -240,7 +241,7 @@ def resolve_facts(candidates: DataFrame, lookup: DataFrame) -> DataFrame:
         F.year("fecha").alias("year"),
         "longitude", "latitude", "crime_type", "crime_subtype",
         cal.date_key("fecha", "hour").alias("date_key"),
-        "type_key", "subtype_key",
+        "type_key", "subtype_key", *extra,
     )
 
 
@@ -388,6 +389,11 @@ class Warehouse:
             return stored
         return resolve_facts(fact_candidates(self.clean), label_lookup(self.crime_type, self.crime_subtype))
 
+    def layout_b_facts(self, *extra: str) -> DataFrame:
+        """Facts of layout B with further columns of the very report rows that they come from."""
+        clean = clean_reports(self.raw.crime_reports_a, self.raw.crime_reports_b, extra).where("layout = 'B'")
+        return resolve_facts(fact_candidates(clean), label_lookup(self.crime_type, self.crime_subtype), extra)
+
     @property
     def facts(self) -> DataFrame:
         """Facts in their published columns."""

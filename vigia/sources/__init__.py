@@ -4,7 +4,6 @@ from vigia.sources.schemas import RAW_SCHEMAS
 from vigia.sources.tables import (
     RawTables,
     read_delimited,
-    read_delimited_columns,
     read_table,
     table_path,
     write_table,
@@ -14,7 +13,6 @@ __all__ = [
     "RAW_SCHEMAS",
     "RawTables",
     "read_delimited",
-    "read_delimited_columns",
     "read_table",
     "table_path",
     "write_table",

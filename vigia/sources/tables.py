@@ -11,12 +11,17 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigia.session import exists, scratch_location
 from vigia.sources.schemas import RAW_SCHEMAS
 
 
+#: What the reader puts in place of an unquoted empty field; no text holds it.
+NO_VALUE = "\x00null\x00"
+
+
 def table_path(spark: SparkSession, base: str, name: str) -> str:
     """Location of table ``name`` under ``base``: ``name.parquet`` if present, else ``name``."""
     with_ext = f"{base.rstrip('/')}/{name}.parquet"
@@ -50,22 +55,25 @@ def read_delimited(
     schema: T.StructType,
     sep: str = ",",
     date_format: str = "yyyy-MM-dd",
-    null_value: str = "",
 ) -> DataFrame:
     """Delimited text with a header row, bound to ``schema`` by position.
 
-    Quoted fields keep their delimiters and doubled quotes; an empty field is NULL; a value that
-    does not fit its declared type fails the read, as the typed staging tables of the feeds do.
+    Quoted fields keep their delimiters, line breaks and doubled quotes; an empty field is NULL and a
+    quoted empty one is empty text; a value that does not fit its declared type fails the read. Files
+    are split among tasks unless a field holds a line break, which an odd number of quotes in a line
+    shows.
     """
+    quotes = F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = not spark.read.text(paths).where(quotes % 2 == 1).isEmpty()
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
-        .option("nullValue", null_value)
-        .option("emptyValue", null_value)
+        .option("multiLine", broken)
+        .option("nullValue", NO_VALUE)
+        .option("emptyValue", "")
         .option("dateFormat", date_format)
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
@@ -73,17 +81,6 @@ def read_delimited(
     )
 
 
-def read_delimited_columns(
-    spark: SparkSession,
-    paths: str | list[str],
-    file_schema: T.StructType,
-    columns: list[str],
-    sep: str = ",",
-) -> DataFrame:
-    """A file whose column order differs from the table's: read in file order, then reorder."""
-    return read_delimited(spark, paths, file_schema, sep=sep).select(*columns)
-
-
 def write_table(
     df: DataFrame,
     path: str,
