@@ -85,12 +85,12 @@ def test_replaced_year(spark, sf0001, tmp_path):
     counts = lambda: dict(spark.read.parquet(table).groupBy("year").count().collect())
     before = counts()
     for _ in range(2):
-        jobs.replace_incident_year(spark, sf0001, table, 2021)
+        jobs.replace_incident_year(spark, sf0001, str(tmp_path), 2021)
         assert counts() == before
     raw = tmp_path / "raw"  # the same feeds without 2021
     for name in ("crime_reports_a", "crime_reports_b"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").where("year(fecha) < 2021").write.parquet(f"{raw}/{name}")
-    jobs.replace_incident_year(spark, str(raw), table, 2021)
+    jobs.replace_incident_year(spark, str(raw), str(tmp_path), 2021)
     assert counts() == {y: n for y, n in before.items() if y != 2021}
 
 

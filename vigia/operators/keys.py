@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+#: Tasks that can number rows at once.
+DEFAULT_BUCKETS = 4096
 
 
 def with_sequential_id(

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigia.plans import analytics as A
+from vigia.plans import planning as P
 from vigia.plans import quality as Q
 from vigia.plans import rollups as R
 from vigia.plans import warehouse as W
 from vigia.plans.warehouse import Warehouse
-from vigia.session import scratch_location
+from vigia.session import exists, scratch_location
 from vigia.sources.tables import RawTables, read_table, write_table
 
 
@@ -35,55 +36,67 @@ def default_location(spark: SparkSession, kind: str, base: str) -> str:
 
 
 # ---------------------------------------------------------------------------------------------
-# Warehouse tables as reports
+# Warehouse tables, each written by its own job
 
 
-def load_communes(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).communes
+def _written(spark: SparkSession, base: str, location: str | None, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as table ``name``, replacing the one before; returns the stored table."""
+    location = location or default_location(spark, "tables", base)
+    write_table(df, f"{location}/{name}", partition_by=partition_by)
+    return spark.read.schema(df.schema).parquet(f"{location}/{name}").select(df.columns)
 
 
-def load_neighborhoods(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).neighborhoods
+def load_communes(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    return _written(spark, base, location, "communes", _wh(spark, base).communes)
 
 
-def load_subway_stations(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).subway_stations
+def load_neighborhoods(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    return _written(spark, base, location, "neighborhoods", _wh(spark, base).neighborhoods)
 
 
-def load_police_stations(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).police_stations
+def load_subway_stations(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    return _written(spark, base, location, "subway_stations", _wh(spark, base).subway_stations)
+
+
+def load_police_stations(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    return _written(spark, base, location, "police_stations", _wh(spark, base).police_stations)
 
 
 def build_calendar(spark: SparkSession, base: str) -> DataFrame:
     return _wh(spark, base).calendar
 
 
-def clean_incident_reports(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).clean
+def clean_incident_reports(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """The reports that cleaning keeps; how many it removed, by layout and reason, goes to ``removed_reports``."""
+    wh = _wh(spark, base)
+    reasons = wh.reports.select("layout", Q.quarantine_reason().alias("reason"))
+    removed = reasons.where(F.col("reason").isin("hour_not_digits", "coordinate_sd"))
+    _written(spark, base, location, "removed_reports", Q.quarantine_counts(removed))
+    return wh.clean
 
 
-def build_crime_types(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).crime_type
+def build_crime_types(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    return _written(spark, base, location, "crime_type", _wh(spark, base).crime_type)
 
 
-def build_crime_subtypes(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).crime_subtype
+def build_crime_subtypes(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    return _written(spark, base, location, "crime_subtype", _wh(spark, base).crime_subtype)
 
 
-def load_incident_facts(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).facts
+def load_incident_facts(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    return _written(spark, base, location, "crimes", _wh(spark, base).facts, partition_by=["year"])
 
 
-def load_schools(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).schools
+def load_schools(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    return _written(spark, base, location, "schools", _wh(spark, base).schools)
 
 
-def link_school_paths(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).paths
+def link_school_paths(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    return _written(spark, base, location, "paths", _wh(spark, base).paths)
 
 
-def build_crime_statistics(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).crime_statistics
+def build_crime_statistics(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    return _written(spark, base, location, "crime_statistics", _wh(spark, base).crime_statistics)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -276,9 +289,24 @@ def site_crime_correlation(spark: SparkSession, base: str) -> DataFrame:
 def crime_cube(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Write the cube of crime counts, replacing the one before; returns the stored table."""
     wh = _wh(spark, base)
-    location = location or default_location(spark, "cube", base)
-    write_table(R.crime_cube(wh.facts, wh.cover, wh.neighborhoods), location)
-    return spark.read.parquet(location)
+    return _written(spark, base, location, "crime_cube", R.crime_cube(wh.facts, wh.cover, wh.neighborhoods))
+
+
+def incident_analysis_table(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Write one flat table of all crimes for analysts, replacing the one before; returns the stored table."""
+    wh = _wh(spark, base)
+    table = P.incident_analysis_table(wh.facts, wh.cover, wh.neighborhoods, wh.calendar, wh.police_stations, wh.subway_stations, wh.schools)
+    return _written(spark, base, location, "incident_analysis", table)
+
+
+def police_post_proposals(spark: SparkSession, base: str) -> DataFrame:
+    wh = _wh(spark, base)
+    return P.police_post_proposals(wh.facts, wh.cover, wh.police_stations)
+
+
+def neighborhood_crime_forecast(spark: SparkSession, base: str, year: int = 2021) -> DataFrame:
+    wh = _wh(spark, base)
+    return P.neighborhood_crime_forecast(wh.facts, wh.cover, wh.neighborhoods, year)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -301,9 +329,12 @@ def check_type_subtype_rule(spark: SparkSession, base: str) -> DataFrame:
     return Q.check_type_subtype_rule(_wh(spark, base).crimes)
 
 
-def incident_quarantine(spark: SparkSession, base: str) -> DataFrame:
+def incident_quarantine(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Write the rejected reports, and their number by layout and reason to ``quarantine_counts``."""
     raw = RawTables(spark, base)
-    return Q.incident_quarantine(raw.crime_reports_a, raw.crime_reports_b)
+    rows = _written(spark, base, location, "quarantine", Q.incident_quarantine(raw.crime_reports_a, raw.crime_reports_b))
+    _written(spark, base, location, "quarantine_counts", Q.quarantine_counts(rows))
+    return rows
 
 
 def load_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -340,24 +371,38 @@ def report_year_mismatch(spark: SparkSession, base: str) -> DataFrame:
 # Build jobs
 
 
-_COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
-
-
 def _counts(spark: SparkSession, location: str, names: list[str], key: str) -> DataFrame:
     rows = [(n, read_table(spark, location, n).count()) for n in names]
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(rows, schema)
 
 
+def _mark(spark: SparkSession, location: str, complete: bool) -> None:
+    """Note whether the tables of a warehouse belong together."""
+    write_table(spark.range(1).select(F.lit(complete).alias("complete")), f"{location}/build_state")
+
+
+def is_complete(spark: SparkSession, location: str) -> bool:
+    """Whether the last job that changed the warehouse at ``location`` came to its end."""
+    return exists(spark, f"{location}/build_state/_SUCCESS") and read_table(spark, location, "build_state").first().complete
+
+
+def require_complete(spark: SparkSession, location: str) -> None:
+    if not is_complete(spark, location):
+        raise ValueError(f"no complete warehouse at {location}: run rebuild_warehouse first")
+
+
 def write_warehouse(spark: SparkSession, base: str, location: str) -> None:
     """Write the eleven warehouse tables in dependency order; every write replaces its table.
 
     Dimensions come first, then facts (partitioned by year), then the statistics, which are
-    computed from the stored facts. A run that stopped part-way is simply run again.
+    computed from the stored facts. A run that stopped part-way is simply run again; until then no
+    report reads the warehouse.
     """
     Q.require_valid_schemas(spark, RawTables(spark, base))
     wh = _wh(spark, base)
     out = location.rstrip("/")
+    _mark(spark, out, False)
     write_table(wh.communes, f"{out}/communes")
     write_table(wh.neighborhoods, f"{out}/neighborhoods")
     stored = Warehouse.from_tables(spark, out)
@@ -375,6 +420,7 @@ def write_warehouse(spark: SparkSession, base: str, location: str) -> None:
     wh.use("schools", read_table(spark, out, "schools"))
     write_table(wh.paths, f"{out}/paths")
     write_table(W.build_statistics(stored.crimes, stored.neighborhoods), f"{out}/crime_statistics")
+    _mark(spark, out, True)
 
 
 def rebuild_warehouse(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
@@ -424,6 +470,7 @@ def write_reports(spark: SparkSession, warehouse_location: str, location: str) -
 
     The station-buffer counts feed four reports, so they are written first and read back.
     """
+    require_complete(spark, warehouse_location.rstrip("/"))
     wh = Warehouse.from_tables(spark, warehouse_location)
     out = location.rstrip("/")
     station = A.subway_buffer_density(wh.facts, wh.subway_stations)
@@ -447,34 +494,45 @@ def analysis_report_suite(spark: SparkSession, base: str, warehouse_location: st
                           location: str | None = None) -> DataFrame:
     """Run the fourteen analyses over the stored warehouse; returns (report_name, row_count).
 
-    The warehouse is built first only when no stored one exists at ``warehouse_location``.
+    A warehouse given by its location must be complete. Without one, the job builds its own first.
     """
-    from vigia.session import exists
-
-    wl = warehouse_location or default_location(spark, "warehouse", base)
-    if not exists(spark, f"{wl.rstrip('/')}/crime_statistics/_SUCCESS"):
-        write_warehouse(spark, base, wl)
+    if warehouse_location is None:
+        warehouse_location = default_location(spark, "warehouse", base)
+        write_warehouse(spark, base, warehouse_location)
     location = location or default_location(spark, "reports", base)
-    write_reports(spark, wl, location)
+    write_reports(spark, warehouse_location, location)
     return _counts(spark, location, REPORTS, "report_name")
 
 
-def replace_incident_year(spark: SparkSession, base: str, fact_table: str | None = None, year: int = 2021,
-                          ) -> DataFrame:
-    """Rebuild the facts of ``year`` in a stored fact table, leaving other years untouched.
+def _add_labels(spark: SparkSession, location: str, name: str, key: str, labels: DataFrame) -> DataFrame:
+    """``labels`` with the keys of the stored table ``name``, to which new ones are added."""
+    known = read_table(spark, location, name)
+    keyed, last = W.keep_keys(labels, known, key)
+    new = keyed.where(F.col(key) > last).select(known.columns)
+    if not new.isEmpty():
+        write_table(new, f"{location}/{name}", mode="append")
+    return keyed
 
-    The fact table is partitioned by year; only that year's folder is overwritten. Types and subtypes
-    are resolved against the whole of both report tables. Returns the resulting fact table.
-    """
-    if fact_table is None:
-        wl = default_location(spark, "warehouse", base)
-        from vigia.session import exists
 
-        if not exists(spark, f"{wl}/crimes/_SUCCESS"):
-            write_warehouse(spark, base, wl)
-        fact_table = f"{wl}/crimes"
+def replace_incident_year(spark: SparkSession, base: str, warehouse_location: str | None = None, year: int = 2021) -> DataFrame:
+    """Rebuild the facts of ``year`` in a stored warehouse, leaving other years untouched.
+
+    Only that year's folder of the fact table is overwritten. Types and subtypes are resolved against
+    the whole of both report tables and keep their stored keys; the statistics follow. Returns the
+    resulting fact table. Without a location, the job's own warehouse is used, and built if incomplete.
+    """
+    out = (warehouse_location or default_location(spark, "warehouse", base)).rstrip("/")
+    if warehouse_location is None and not is_complete(spark, out):
+        write_warehouse(spark, base, out)
+    require_complete(spark, out)
     wh = _wh(spark, base)
-    fresh = wh.crimes.where(F.col("year") == year)
+    _mark(spark, out, False)
+    types = _add_labels(spark, out, "crime_type", "type_id", wh.crime_type)
+    wh.use("crime_type", types)
+    wh.use("crime_subtype", _add_labels(spark, out, "crime_subtype", "subtype_id", wh.crime_subtype))
     # Written to the year's own folder, so that a year without facts ends empty.
-    write_table(fresh.drop("year"), f"{fact_table}/year={year}")
-    return spark.read.parquet(fact_table).select(*W.FACT_COLUMNS)
+    write_table(wh.crimes.where(F.col("year") == year).drop("year"), f"{out}/crimes/year={year}")
+    kept = Warehouse.from_tables(spark, out)
+    write_table(W.build_statistics(kept.crimes, kept.neighborhoods), f"{out}/crime_statistics")
+    _mark(spark, out, True)
+    return kept.facts

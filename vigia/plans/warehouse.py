@@ -178,7 +178,7 @@ def build_crime_subtypes(pairs: DataFrame, types: DataFrame) -> DataFrame:
     both = pairs.where(F.col("tipo_delito").isNotNull() & F.col("subtipo_delito").isNotNull()).select(
         F.col("tipo_delito").alias("type_description"), F.col("subtipo_delito").alias("description"))
     linked = both.join(
-        F.broadcast(types.where(F.col("description").isNotNull()).select(
+        broadcast_if_small(types.where(F.col("description").isNotNull()).select(
             "type_id", F.col("description").alias("type_description"))),
         "type_description",
     )
@@ -187,6 +187,16 @@ def build_crime_subtypes(pairs: DataFrame, types: DataFrame) -> DataFrame:
     )
 
 
+def keep_keys(labels: DataFrame, known: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """``labels`` with the keys that ``known`` has for them, and the highest of those; new labels get higher ones."""
+    texts = [c for c in labels.columns if c.endswith("description")]
+    last = known.agg(F.max(key)).first()[0] or 0
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in texts]
+    found = labels.drop(key).alias("new").join(known.alias("old"), same, "left").select("new.*", f"old.{key}")
+    added = with_sequential_id(found.where(F.col(key).isNull()).drop(key), key, texts).withColumn(key, (F.col(key) + last).cast("int"))
+    return stored(found.where(F.col(key).isNotNull()).unionByName(added)), last
+
+
 def fact_candidates(clean: DataFrame) -> DataFrame:
     """Cleaned rows that become facts: located, hour 0..23 and dated inside the calendar."""
     hour = whole_number_or_null("franja_horaria")
