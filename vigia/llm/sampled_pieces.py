@@ -43,6 +43,7 @@ class Pieces(NamedTuple):
     longest: int
     begun: np.ndarray  # the first piece whose hash begins with these bits, or -1
     alike: int  # pieces whose hashes begin with the same bits, at most
+    leads: np.ndarray  # whether a hash that begins with these bits can be of the first bytes of a piece
 
 
 def load_pieces(model: bytes) -> Pieces:
@@ -58,7 +59,11 @@ def load_pieces(model: bytes) -> Pieces:
     begun = np.full(1 << 20, -1, np.int32)
     bits, first, many = np.unique(hashes[order] >> _REST, return_index=True, return_counts=True)
     begun[bits] = first
-    return Pieces(hashes[order], np.array(some)[order], weights[order], sp.piece_to_id("<0x00>"), max(len(t) for t in text), begun, int(many.max()))
+    leads, size = np.zeros(1 << 20, bool), np.array([len(t) for t in text])
+    for n in range(1, size.max() + 1):
+        at = (end - size)[size >= n]
+        leads[(sums[at + n] - sums[at]) * shifts(sums)[at] * _SPREAD >> _REST] = True
+    return Pieces(hashes[order], np.array(some)[order], weights[order], sp.piece_to_id("<0x00>"), int(size.max()), begun, int(many.max()), leads)
 
 
 class Lattice(NamedTuple):
@@ -90,7 +95,10 @@ def _lattice(data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndar
         if not len(begun):
             break
         h = (sums[place[begun] + n] - base) * shift
-        at = pieces.begun[h >> _REST]
+        bits = (h >> _REST).astype(np.int32)
+        on = np.flatnonzero(pieces.leads[bits])  # no piece begins with the other ones
+        begun, room, base, shift, h = begun[on], room[on], base[on], shift[on], h[on]
+        at = pieces.begun[bits[on]]
         likely = np.flatnonzero(at >= 0)
         node, h, at = begun[likely], h[likely], at[likely]
         for _ in range(pieces.alike - 1):
@@ -126,39 +134,46 @@ def _lattice(data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndar
     return Lattice(first, piece[order].astype(np.int32), chance, upto, to.astype(np.int32), node.astype(np.int32)), head
 
 
-def _joined(a: Lattice, b: Lattice) -> Lattice:
-    """Both lattices in one; the nodes of ``b`` come after those of ``a``."""
-    nodes, edges = np.int32(len(a.first) - 1), len(a.piece)
-    moved = Lattice(b.first + edges, b.piece, b.chance, b.upto, np.where(b.to < 0, b.to, b.to + nodes), b.node + nodes)
-    return Lattice(*(np.concatenate(x) for x in zip(a._replace(first=a.first[:-1]), moved, strict=True)))
-
-
 class KnownWords:
-    """Keeps the lattice of words that occurred repeatedly, since later slices mostly have them too."""
+    """Keeps the lattice of words that occurred repeatedly, since later slices mostly have them too.
+
+    Words are added in place, behind those kept; the next slice writes over words that are not kept.
+    """
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
         self.hashes, self.heads = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         none, some = np.zeros(0, np.int32), np.zeros(0)
         self.lattice = Lattice(np.zeros(1, np.int64), none, some, some, none, none)
+        self.nodes = self.edges = 0  # that are kept
+
+    def _add(self, more: Lattice, nodes: int, edges: int) -> tuple[int, int]:
+        """Writes a lattice behind the first ``nodes`` and ``edges``, and returns how many there are then."""
+        size = [nodes + len(more.first), *[edges + len(more.piece)] * 5]
+        if any(n > len(x) for n, x in zip(size, self.lattice, strict=True)):
+            self.lattice = Lattice(*(np.concatenate([x, np.empty(n + n // 2 - len(x), x.dtype)]) if n > len(x) else x for n, x in zip(size, self.lattice, strict=True)))
+        moved = more._replace(first=more.first + edges, to=np.where(more.to < 0, more.to, more.to + np.int32(nodes)), node=more.node + np.int32(nodes))
+        for old, new, end in zip(self.lattice, moved, size, strict=True):
+            old[end - len(new) : end] = new
+        return size[0] - 1, size[1]
 
     def lattice_of(self, data: np.ndarray, sums: np.ndarray, hashes: np.ndarray, start: np.ndarray, end: np.ndarray, count: np.ndarray) -> tuple[Lattice, np.ndarray]:
-        """A lattice that has the words given, which differ, and the first node of each."""
+        """A lattice that has the words given, which differ and are sorted by hash, and the first node of each."""
         at = np.searchsorted(self.hashes, hashes)
         new = np.append(self.hashes, np.uint64(0))[at] != hashes
         new |= at == len(self.hashes)
         heads = np.append(self.heads, 0)[at]
-        lattice = self.lattice
-        for keep, some in ((True, new & (count > 1)), (False, new & (count == 1))):
+        nodes, edges = self.nodes, self.edges
+        often = (count > 1) | (edges < KEPT_EDGES // 2)
+        for keep, some in ((True, new & often), (False, new & ~often)):
             if some.any():
                 more, begun = _lattice(data, sums, start[some], end[some], self.pieces)
-                heads[some] = begun + len(lattice.first) - 1
-                lattice = _joined(lattice, more)
-                if keep and len(lattice.piece) <= KEPT_EDGES:
-                    known, place = np.concatenate([self.hashes, hashes[some]]), np.concatenate([self.heads, heads[some]])
-                    order = np.argsort(known)
-                    self.hashes, self.heads, self.lattice = known[order], place[order], lattice
-        return lattice, heads
+                heads[some] = begun + nodes
+                nodes, edges = self._add(more, nodes, edges)
+                if keep and edges <= KEPT_EDGES:
+                    self.nodes, self.edges = nodes, edges
+                    self.hashes, self.heads = np.insert(self.hashes, at[some], hashes[some]), np.insert(self.heads, at[some], heads[some])
+        return self.lattice, heads
 
 
 def _uniform(seed: np.ndarray, number: np.ndarray) -> np.ndarray:
@@ -217,10 +232,15 @@ def _siblings(lattice: Lattice, paths: list[tuple], seeds: np.ndarray, many: int
     height = np.array([h for _, h, _ in paths])[path[of]]
     reach = before[of] + lattice.chance[edge]
     heights = reach - np.log(np.exp(reach - height) - np.log(_uniform(seeds[path[of]], place[of] * 4096 + number)))
-    order = np.lexsort((-heights, path[of]))
-    rank = np.arange(len(order)) - np.searchsorted(path[of][order], path[of][order])
-    best = order[rank < many]
-    return path[of[best]], heights[best], place[of[best]], edge[best]
+    owner, best = path[of], []
+    begun = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else np.zeros(0, np.int64)
+    size, rest = np.diff(np.append(begun, len(owner))), heights.copy()
+    for _ in range(many if len(owner) else 0):  # the highest of each path, time and again
+        top = np.flatnonzero((rest == np.repeat(np.maximum.reduceat(rest, begun), size)) & (rest > -np.inf))
+        best.append(top)
+        rest[top] = -np.inf
+    best = np.concatenate([np.zeros(0, np.int64), *best])
+    return owner[best], heights[best], place[of[best]], edge[best]
 
 
 def _sample(texts: pa.Array, seeds: np.ndarray, known: KnownWords, size: int) -> list[list[tuple[np.ndarray, float, float]]]:
