@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import bag
@@ -53,7 +54,7 @@ def test_stream_split_and_restarted_equals_batch(spark, sf0001):
     assert ids.count() == ids.distinct().count()
 
 
-def test_subtype_arriving_later_adds_facts(spark, sf0001):
+def test_subtype_arriving_later_adds_facts(spark, sf0001, monkeypatch):
     """A report whose subtype label has no (type, subtype) pair yet is an untyped fact until a
     later report brings a pair for the label. Rows are made up for the test."""
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -78,6 +79,12 @@ def test_subtype_arriving_later_adds_facts(spark, sf0001):
     h = ingest.run_stream(spark, raw, out, statistics=True)
     assert [(r.source_id, r.crime_type, r.crime_subtype) for r in h.fact_table().collect()] == [("1", None, None)]
     spark.createDataFrame(second, a.schema).write.parquet(f"{raw}/crime_reports_a/part=1")
+    # A batch that fails after it has written its facts does not show in the fact table.
+    with monkeypatch.context() as m:
+        m.setattr(ingest.IncidentStream, "_finish", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            ingest.run_stream(spark, raw, out, statistics=True)
+    assert h.fact_table().count() == 1
     h = ingest.run_stream(spark, raw, out, statistics=True)
     assert facts_bag(h.fact_table()) == facts_bag(jobs.load_incident_facts(spark, raw))
     assert h.fact_table().count() == 6

@@ -15,16 +15,19 @@ gives exactly-once results. Per batch:
 
 Lateness does not matter: every fact counts in the year of its own date whenever it arrives, so
 nothing is dropped and no watermark is needed. The optional summaries (crime statistics and
-subway-buffer counts) are kept as signed per-batch count deltas, from which the published summary
-table is recomputed after every batch; it is small, bounded by zones (or stations) times years.
+subway-buffer counts) keep running counts: each batch adds its own to those of the batch before. They
+are small, bounded by zones (or stations) times years.
+
+The last thing that a batch writes is its row in ``batches``. Readers leave out a batch without one.
 """
 
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from vigia.operators.broadcast import broadcast_if_small
 from vigia.plans import analytics as A
 from vigia.plans import quality as Q
 from vigia.plans import warehouse as W
@@ -33,7 +36,8 @@ from vigia.session import exists, is_file, scratch_location
 from vigia.sources.schemas import CRIME_REPORTS_A, CRIME_REPORTS_B
 from vigia.sources.tables import RawTables, table_path, write_table
 
-STREAM_TABLES = ("labels", "candidates", "facts", "quarantine", "statistics_deltas", "station_deltas")
+FACTS = ("fact_id long, layout string, source_id string, fecha date, hour int, longitude double, latitude double, "
+         "crime_type string, crime_subtype string, batch_id int, year int")
 
 
 def stream_path(spark: SparkSession, base: str, name: str) -> str:
@@ -72,8 +76,13 @@ class IncidentStream:
         """Rows written by batches up to ``upto`` (later folders may be leftovers of a stopped run)."""
         if not exists(self.spark, self.path(table)):
             return None
-        df = self.spark.read.parquet(self.path(table))
-        return df.where(F.col("batch_id") <= upto)
+        reader = self.spark.read.schema(FACTS) if table == "facts" else self.spark.read
+        return reader.parquet(self.path(table)).where(F.col("batch_id") <= upto)
+
+    def finished(self, upto: int = 2**31 - 1) -> Row | None:
+        """The last finished batch up to ``upto``, with the highest ids that facts and candidates have by then."""
+        batches = self.read("batches", upto)
+        return batches and batches.orderBy(F.desc("batch_id")).first()
 
     # -- per batch ---------------------------------------------------------------------------
 
@@ -85,12 +94,13 @@ class IncidentStream:
             rows.unpersist()
 
     def _handle(self, rows: DataFrame, batch_id: int) -> None:
+        before = self.finished(batch_id - 1) or Row(batch_id=None, facts_upto=0, candidates_upto=0)
         write_table(rows.where(F.col("reason").isNotNull()).select(
             "layout", "source_id", "fecha", "franja_horaria", "reason"), self.path("quarantine", batch_id))
         clean = rows.where(~W.hour_not_digits() & ~W.coordinate_sd())
         write_table(clean.select("tipo_delito", "subtipo_delito").distinct(), self.path("labels", batch_id))
         candidates = W.fact_candidates(clean.select(*W.CLEAN_COLUMNS)).withColumn(
-            "_cid", F.monotonically_increasing_id())
+            "_cid", F.monotonically_increasing_id() + F.lit(before.candidates_upto + 1))
         write_table(candidates, self.path("candidates", batch_id))
 
         labels = self.read("labels", batch_id)
@@ -100,86 +110,77 @@ class IncidentStream:
         current = first_seen.select("crime_type", "crime_subtype").cache()
         new_pairs = first_seen.where(F.col("_first") == batch_id).select("crime_type", "crime_subtype")
 
-        stored = self.read("candidates", batch_id)
-        this_batch = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
-        earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id")
+        this_batch = self.spark.read.parquet(self.path("candidates", batch_id))
+        # Only a label pair that is new can change what earlier reports became.
+        earlier = None if before.batch_id is None or new_pairs.isEmpty() else self.read("candidates", batch_id - 1).drop("batch_id")
 
         typed = this_batch.where(F.col("subtipo_delito").isNull()).select(
             "*", F.col("tipo_delito").alias("crime_type"), F.lit(None).cast("string").alias("crime_subtype"))
         by_label = this_batch.where(F.col("subtipo_delito").isNotNull()).join(
-            F.broadcast(current.withColumnRenamed("crime_subtype", "subtipo_delito")), "subtipo_delito")
+            broadcast_if_small(current.withColumnRenamed("crime_subtype", "subtipo_delito")), "subtipo_delito")
         by_label = by_label.withColumn("crime_subtype", F.col("subtipo_delito"))
-        late = earlier.where(F.col("subtipo_delito").isNotNull()).join(
-            F.broadcast(new_pairs.withColumnRenamed("crime_subtype", "subtipo_delito")), "subtipo_delito")
-        late = late.withColumn("crime_subtype", F.col("subtipo_delito"))
-        added = typed.unionByName(by_label).unionByName(late)
-        fact_id = F.lit(batch_id).cast("long") * F.lit(1 << 42) + F.monotonically_increasing_id()
+        added = typed.unionByName(by_label)
+        if earlier is not None:
+            late = earlier.where(F.col("subtipo_delito").isNotNull()).join(
+                broadcast_if_small(new_pairs.withColumnRenamed("crime_subtype", "subtipo_delito")), "subtipo_delito")
+            added = added.unionByName(late.withColumn("crime_subtype", F.col("subtipo_delito")))
+        fact_id = F.monotonically_increasing_id() + F.lit(before.facts_upto + 1)
         facts = added.select(fact_id.alias("fact_id"), *[c for c in W.FACT_COLUMNS if c not in ("fact_id", "year")],
                              F.year("fecha").alias("year"))
-        # Not partitioned by year: an empty batch then still writes a file that carries the schema.
-        write_table(facts, self.path("facts", batch_id))
+        write_table(facts, self.path("facts", batch_id), partition_by=["year"])
+        facts = self.spark.read.schema(FACTS).parquet(self.path("facts", batch_id))
 
         if self.statistics or self.stations:
             # Pending rows of this batch become untyped facts; earlier pending rows whose label
             # now has a pair stop being untyped facts.
+            labels_of = lambda pairs: broadcast_if_small(pairs.select(F.col("crime_subtype").alias("subtipo_delito")).distinct())
+            signed = lambda rows, sign: rows.select("longitude", "latitude", F.year("fecha").alias("year"), F.lit(sign).alias("_sign"))
             labelled = this_batch.where(F.col("subtipo_delito").isNotNull())
-            pending_now = labelled.join(F.broadcast(current.select(
-                F.col("crime_subtype").alias("subtipo_delito")).distinct()), "subtipo_delito", "left_anti")
-            earlier_pending = earlier.where(F.col("subtipo_delito").isNotNull()).join(
-                F.broadcast(first_seen.where(F.col("_first") < batch_id).select(
-                    F.col("crime_subtype").alias("subtipo_delito")).distinct()), "subtipo_delito", "left_anti")
-            resolved = earlier_pending.join(F.broadcast(new_pairs.select(
-                F.col("crime_subtype").alias("subtipo_delito")).distinct()), "subtipo_delito", "left_semi")
-            delta_rows = (
-                facts.select("longitude", "latitude", "year", F.lit(1).alias("_sign"))
-                .unionByName(pending_now.select("longitude", "latitude", F.year("fecha").alias("year"),
-                                                F.lit(1).alias("_sign")))
-                .unionByName(resolved.select("longitude", "latitude", F.year("fecha").alias("year"),
-                                             F.lit(-1).alias("_sign")))
-            )
+            changes = signed(facts, 1).unionByName(signed(labelled.join(labels_of(current), "subtipo_delito", "left_anti"), 1))
+            if earlier is not None:
+                known = first_seen.where(F.col("_first") < batch_id)
+                pending = earlier.where(F.col("subtipo_delito").isNotNull()).join(labels_of(known), "subtipo_delito", "left_anti")
+                changes = changes.unionByName(signed(pending.join(labels_of(new_pairs), "subtipo_delito", "left_semi"), -1))
             if self.statistics:
-                inside = W.polygon_join(delta_rows, None, "longitude", "latitude", cover=self.zones.cover)
-                deltas = inside.groupBy("neighborhood", "year").agg(F.sum("_sign").cast("long").alias("n"))
-                write_table(deltas, self.path("statistics_deltas", batch_id))
-                self._publish_statistics(batch_id)
+                inside = W.polygon_join(changes, None, "longitude", "latitude", cover=self.zones.cover)
+                counts = self._add_counts("statistics_counts", inside, ["neighborhood", "year"], batch_id, before.batch_id)
+                write_table(W.statistics_from_counts(counts, self.zones.neighborhoods), self.path("crime_statistics"))
             if self.stations:
                 sites = self.zones.subway_stations.select(
                     "station", "line", "neighborhood", F.col("longitude").alias("_sx"), F.col("latitude").alias("_sy"))
-                hits = A.buffer_join(delta_rows, sites, "longitude", "latitude", "_sx", "_sy", A.SUBWAY_RADIUS)
-                deltas = hits.groupBy("station", "year", "line", "neighborhood").agg(
-                    F.sum("_sign").cast("long").alias("n"))
-                write_table(deltas, self.path("station_deltas", batch_id))
-                self._publish_station_counts(batch_id)
+                hits = A.buffer_join(changes, sites, "longitude", "latitude", "_sx", "_sy", A.SUBWAY_RADIUS)
+                counts = self._add_counts("station_counts", hits, ["station", "year", "line", "neighborhood"], batch_id, before.batch_id)
+                area = A.buffer_area_m2(A.SUBWAY_RADIUS)
+                write_table(counts.withColumnRenamed("n", "crimes_count").withColumn(
+                    "crimes_per_square_meter", F.col("crimes_count") / F.lit(area)), self.path("subway_buffer_density"))
         current.unpersist()
+        self._finish(batch_id, facts, this_batch, before)
 
-    def _publish_statistics(self, batch_id: int) -> None:
-        counts = self.read("statistics_deltas", batch_id).groupBy("neighborhood", "year").agg(
-            F.sum("n").alias("n")).where(F.col("n") != 0)
-        summary = W.statistics_from_counts(counts, self.zones.neighborhoods)
-        write_table(summary, self.path("crime_statistics"))
+    def _add_counts(self, table: str, changes: DataFrame, keys: list[str], batch_id: int, before: int | None) -> DataFrame:
+        """Counts of all batches so far: those up to the batch ``before`` and the signed rows of this one."""
+        counts = changes.groupBy(*keys).agg(F.sum("_sign").alias("n"))
+        if before is not None:
+            counts = counts.unionByName(self.spark.read.parquet(self.path(table, before)))
+        write_table(counts.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") != 0), self.path(table, batch_id))
+        return self.spark.read.parquet(self.path(table, batch_id))
 
-    def _publish_station_counts(self, batch_id: int) -> None:
-        counts = self.read("station_deltas", batch_id).groupBy("station", "year", "line", "neighborhood").agg(
-            F.sum("n").alias("crimes_count")).where(F.col("crimes_count") != 0)
-        area = A.buffer_area_m2(A.SUBWAY_RADIUS)
-        write_table(counts.withColumn("crimes_per_square_meter", F.col("crimes_count") / F.lit(area)),
-                    self.path("subway_buffer_density"))
+    def _finish(self, batch_id: int, facts: DataFrame, candidates: DataFrame, before: Row) -> None:
+        highest = lambda rows, key, old: rows.agg(F.max(key)).first()[0] or old
+        last = (highest(facts, "fact_id", before.facts_upto), highest(candidates, "_cid", before.candidates_upto))
+        write_table(self.spark.createDataFrame([last], "facts_upto long, candidates_upto long"), self.path("batches", batch_id))
 
     # -- results -----------------------------------------------------------------------------
 
     def fact_table(self) -> DataFrame:
-        """Facts after the last committed batch: resolved facts plus still-untyped pending rows."""
-        spark = self.spark
-        facts = spark.read.parquet(self.path("facts")).select(*W.FACT_COLUMNS)
-        labels = spark.read.parquet(self.path("labels"))
-        known = labels.where(F.col("tipo_delito").isNotNull() & F.col("subtipo_delito").isNotNull()).select(
+        """Facts after the last finished batch: resolved facts plus still-untyped pending rows."""
+        upto = self.finished().batch_id
+        facts = self.read("facts", upto).select(*W.FACT_COLUMNS)
+        known = self.read("labels", upto).where(F.col("tipo_delito").isNotNull() & F.col("subtipo_delito").isNotNull()).select(
             "subtipo_delito").distinct()
-        candidates = spark.read.parquet(self.path("candidates"))
-        pending = candidates.where(F.col("subtipo_delito").isNotNull()).join(
-            F.broadcast(known), "subtipo_delito", "left_anti")
+        pending = self.read("candidates", upto).where(F.col("subtipo_delito").isNotNull()).join(
+            broadcast_if_small(known), "subtipo_delito", "left_anti")
         untyped = pending.select(
-            (F.lit(-1).cast("long") * (F.col("batch_id").cast("long") * F.lit(1 << 42) + F.col("_cid") + 1)).alias(
-                "fact_id"),
+            (-F.col("_cid")).alias("fact_id"),
             "layout", "source_id", "fecha", "hour", F.year("fecha").alias("year"), "longitude", "latitude",
             F.lit(None).cast("string").alias("crime_type"), F.lit(None).cast("string").alias("crime_subtype"))
         return facts.unionByName(untyped)
