@@ -10,6 +10,7 @@ its words, and each distinct word is worked out once.
 from __future__ import annotations
 
 import heapq
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +24,9 @@ from pyspark.sql import types as T
 from vigia.llm.hashing import lists, mix, prefix_sums, shifts, slices, span_hashes, text_bytes
 
 #: Text bytes worked on at once.
-SLICE = 1 << 20
-#: Edges of known words that a task keeps for its later slices, about 28 bytes each.
-KEPT_EDGES = 4_000_000
+SLICE = 1 << 19
+#: Edges of known words that a worker process keeps for later slices and tasks, about 28 bytes each.
+KEPT_EDGES = 3_000_000
 #: How far below a path's log probability a way to leave it still matters: by e**-40, less than numbers can tell.
 HOPELESS = 40.0
 SPACE = "▁"
@@ -151,7 +152,7 @@ class KnownWords:
         """Writes a lattice behind the first ``nodes`` and ``edges``, and returns how many there are then."""
         size = [nodes + len(more.first), *[edges + len(more.piece)] * 5]
         if any(n > len(x) for n, x in zip(size, self.lattice, strict=True)):
-            self.lattice = Lattice(*(np.concatenate([x, np.empty(n + n // 2 - len(x), x.dtype)]) if n > len(x) else x for n, x in zip(size, self.lattice, strict=True)))
+            self.lattice = Lattice(*(np.concatenate([x, np.empty(n + n // 4 - len(x), x.dtype)]) if n > len(x) else x for n, x in zip(size, self.lattice, strict=True)))
         moved = more._replace(first=more.first + edges, to=np.where(more.to < 0, more.to, more.to + np.int32(nodes)), node=more.node + np.int32(nodes))
         for old, new, end in zip(self.lattice, moved, size, strict=True):
             old[end - len(new) : end] = new
@@ -176,6 +177,12 @@ class KnownWords:
         return self.lattice, heads
 
 
+@lru_cache(maxsize=1)
+def known_words(model: bytes) -> KnownWords:
+    """The words that this process knows; a lost one only has to work them out again."""
+    return KnownWords(load_pieces(model))
+
+
 def _uniform(seed: np.ndarray, number: np.ndarray) -> np.ndarray:
     """Numbers between 0 and 1 that depend on the arguments alone."""
     return ((mix(seed ^ mix(number.astype(np.uint64) + np.uint64(1))) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53
@@ -183,22 +190,23 @@ def _uniform(seed: np.ndarray, number: np.ndarray) -> np.ndarray:
 
 def _draw(lattice: Lattice, node: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Draws a way from each node to the end of its word: (number of the word, edge), in order of the words."""
-    active, words, chosen = np.flatnonzero(node >= 0), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    active, steps, many = np.flatnonzero(node >= 0), [], np.zeros(len(node), np.int64)
     node = node[active]
     while len(active):
         edge, last = lattice.first[node], lattice.first[node + 1] - 1
-        chance = _uniform(seed[active], np.array([len(words)]))
+        chance = _uniform(seed[active], np.array([len(steps) + 1]))
         more = np.flatnonzero((lattice.upto[edge] < chance) & (edge < last))
         while len(more):
             edge[more] += 1
             more = more[(lattice.upto[edge[more]] < chance[more]) & (edge[more] < last[more])]
-        words.append(active)
-        chosen.append(edge)
+        steps.append((active, edge))
+        many[active] += 1
         node = lattice.to[edge]
         active, node = active[node >= 0], node[node >= 0]
-    words, chosen = np.concatenate(words), np.concatenate(chosen)
-    order = np.argsort(words, kind="stable")
-    return words[order], chosen[order]
+    first, chosen = np.cumsum(many) - many, np.empty(many.sum(), np.int64)
+    for k, (word, edge) in enumerate(steps):
+        chosen[first[word] + k] = edge
+    return np.repeat(np.arange(len(many)), many), chosen
 
 
 class Path(NamedTuple):
@@ -317,7 +325,7 @@ def sample_segmentations(documents: DataFrame, model: bytes, size: int = 2, doc_
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def draw(batches):
-        known = KnownWords(load_pieces(shared.value))
+        known = known_words(shared.value)
         for batch in slices(batches, "text", SLICE):
             found = _sample(batch.column("text"), batch.column("seed").to_numpy().view(np.uint64), known, size)
             many = np.array([len(x) for x in found])
