@@ -165,9 +165,9 @@ class IncidentStream:
         return self.spark.read.parquet(self.path(table, batch_id))
 
     def _finish(self, batch_id: int, facts: DataFrame, candidates: DataFrame, before: Row) -> None:
-        highest = lambda rows, key, old: rows.agg(F.max(key)).first()[0] or old
-        last = (highest(facts, "fact_id", before.facts_upto), highest(candidates, "_cid", before.candidates_upto))
-        write_table(self.spark.createDataFrame([last], "facts_upto long, candidates_upto long"), self.path("batches", batch_id))
+        last = facts.agg(F.coalesce(F.max("fact_id"), F.lit(before.facts_upto)).alias("facts_upto")).join(
+            candidates.agg(F.coalesce(F.max("_cid"), F.lit(before.candidates_upto)).alias("candidates_upto")))
+        write_table(last.select(F.col("facts_upto").cast("long"), F.col("candidates_upto").cast("long")), self.path("batches", batch_id))
 
     # -- results -----------------------------------------------------------------------------
 
