@@ -68,6 +68,16 @@ def test_repeated_passages(documents, words):
     assert missing <= 0.001 * total
 
 
+def test_passages_that_begin_with_a_line_repeated_unequally_often(spark):
+    # Made up for the test.
+    rows = []
+    for k in range(30):
+        line, rest = " ".join(f"line{k}x{i}" for i in range(10)), " ".join(f"rest{k}x{i}" for i in range(20))
+        rows += [(2 * k, f"{line} {line} {line} {line} {rest}"), (2 * k + 1, f"{line} {line} {line} {rest}")]
+    found = {r.doc_id: [tuple(s) for s in r.passages] for r in repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert found == {i: [(0, 50)] if i % 2 else [(10, 60)] for i in range(60)}
+
+
 def test_cut_texts_keep_one_copy_of_all(documents, words):
     left = {r.doc_id: r for r in without_copies(documents).collect()}
     assert 900004 in left and 900005 not in left and left[900002].text == "" and left[900001].text is None
