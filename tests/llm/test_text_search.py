@@ -57,15 +57,12 @@ def test_repeated_passages(documents, words):
         for a in range(len(w) - LEAST + 1):
             holders[tuple(w[a : a + LEAST])].add(i)
     found = {r.doc_id: r for r in repeated_passages(documents).collect()}
-    total = missing = 0
     for i, w in words.items():
         own = [(a, holders[tuple(w[a : a + LEAST])]) for a in range(len(w) - LEAST + 1)]
         for column, fits in (("passages", lambda x: len(x) > 1), ("copies", lambda x, i=i: min(x) < i)):
             expected = {j for a, x in own if fits(x) for j in range(a, a + LEAST)}
             got = covered(found[i][column]) if i in found else set()
-            assert got <= expected and (not expected or got)
-            total, missing = total + len(expected), missing + len(expected - got)
-    assert missing <= 0.001 * total
+            assert got == expected
 
 
 def test_passages_that_begin_with_a_line_repeated_unequally_often(spark):
@@ -78,6 +75,22 @@ def test_passages_that_begin_with_a_line_repeated_unequally_often(spark):
     assert found == {i: [(0, 50)] if i % 2 else [(10, 60)] for i in range(60)}
 
 
+def test_passages_around_words_that_many_documents_have(spark):
+    # Made up for the test.
+    say = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    rows = []
+    for k in range(20):
+        # A common end; then common words in the middle, which others have with the words before or after.
+        pair = [f"{say(f'start{k}', 20)} {say('licence', 30)}", f"{say(f'before{k}', 10)} {say('middle', 30)} {say(f'after{k}', 10)}"]
+        rows += [f"{text} {say(f'own{k}{j}{side}', 40)}" for j, text in enumerate(pair) for side in "ab"]
+    n = len(rows)
+    rows += [f"{say(f'other{i}', 20)} {say('licence', 30)} {say(f'more{i}', 20)}" for i in range(300)]
+    for i in range(300):
+        rows += [f"{say(f'head{i}', 20)} {say('middle', 30)} {say(f'after{i % 20}', 10)} {say(f'tail{i}', 20)}", f"{say(f'top{i}', 20)} {say(f'before{i % 20}', 10)} {say('middle', 30)} {say(f'end{i}', 20)}"]
+    found = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")).collect()}
+    assert all(i in found and set(range(50)) <= covered(found[i].passages) for i in range(n))
+
+
 def test_cut_texts_keep_one_copy_of_all(documents, words):
     left = {r.doc_id: r for r in without_copies(documents).collect()}
     assert 900004 in left and 900005 not in left and left[900002].text == "" and left[900001].text is None

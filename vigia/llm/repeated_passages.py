@@ -1,45 +1,48 @@
-"""Finds long passages that several documents share, through a sparse suffix array.
+"""Finds long passages that several documents share: all windows of LEAST words that recur, exactly.
 
-Suffixes are kept only where a run of words has the least hash around it, so equal passages keep
-suffixes at the same places. The suffixes that begin with a repeated run are sorted by the words
-that follow and then by those before. Neighbours in that order, and each with the first and last
-document of its stretch of like suffixes, are compared word by word to the right and to the left.
+Not every window is hashed. Each one is named by the run of words with the least hash in it, and
+equal windows have equal runs, so only windows whose run is in two documents can be shared.
+Neighbouring windows with the same run form a stretch. Equal stretches are compared as one, so a
+passage that very many documents hold costs little more than one that two hold.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.hashing import NOT_ALPHANUMERIC, grams_of, lists, merged_spans, slices, text_bytes, words_of
+from vigia.llm.hashing import NOT_ALPHANUMERIC, grams_of, lists, merged_spans, prefix_sums, slices, span_hashes, text_bytes, words_of
 from vigia.sources.tables import stored
 
-#: Words of a passage, at least.
+#: Words of a passage, at least, and of a window.
 LEAST = 50
-#: Words of the run that a kept suffix begins with.
+#: Words of the runs that name windows.
 RUN = 16
-#: Words compared on either side of a run. A passage of LEAST words or more has a kept suffix in every stretch of so many runs.
+#: Runs of a window.
 AROUND = LEAST - RUN + 1
 _BITS = np.uint64(28)
 
 
-def _anchors(runs: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Places of the runs that have the least hash in some stretch of AROUND runs within a text."""
+def _stretches(runs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the stretches of windows with the same least run begin, and those runs."""
     keys = (runs >> _BITS << _BITS) | np.arange(len(runs), dtype=np.uint64)
     width = 1
-    while width < AROUND:  # keys[i] becomes the least of the stretch that begins at i
+    while width < AROUND:  # keys[i] becomes the least of the window that begins at i
         step = min(width, AROUND - width)
         keys = np.minimum(keys[:-step], keys[step:]) if len(keys) > step else keys[:0]
         width += step
-    room = np.repeat(first[1:], np.diff(first))[: len(keys)] - np.arange(len(keys))
-    return np.unique(keys[room >= AROUND] & ((np.uint64(1) << _BITS) - np.uint64(1))).astype(np.int64)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(keys)]
+    windows = np.flatnonzero(first[1:][text] - np.arange(len(keys)) >= AROUND)
+    named = runs[(keys[windows] & ((np.uint64(1) << _BITS) - np.uint64(1))).astype(np.int64)]
+    new = np.ones(len(windows), bool)
+    new[1:] = (named[1:] != named[:-1]) | (text[windows[1:]] != text[windows[:-1]])
+    return windows[new], named[new]
 
 
-def _suffixes(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """For each document of LEAST words or more: the hashes of its words, and its kept suffixes."""
+def _documents(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """For each document of LEAST words or more: the hashes of its words, and its stretches."""
 
     def keep(batches):
         for batch in slices(batches, text):
@@ -48,100 +51,36 @@ def _suffixes(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
             if not len(long):
                 continue
             runs, first = grams_of(words, RUN)
-            at = _anchors(runs, first)
+            at, named = _stretches(runs, first)
             kept = np.searchsorted(at, first)
             short = words.hashes.astype(np.uint32).view(np.int32)
             chosen = pa.array(long)
-            columns = [lists(short, words.first), lists((at - first[np.searchsorted(first, at, "right") - 1]).astype(np.int32), kept), lists(runs[at].view(np.int64), kept)]
+            columns = [lists(short, words.first), lists((at - first[np.searchsorted(first, at, "right") - 1]).astype(np.int32), kept), lists(named.view(np.int64), kept)]
             yield pa.RecordBatch.from_arrays([batch.column(doc_id).take(chosen), *(x.take(chosen) for x in columns)], ["id", "words", "at", "runs"])
 
     kind = documents.schema[doc_id].dataType.simpleString()
     return documents.select(doc_id, text).where(F.col(doc_id).isNotNull()).mapInArrow(keep, f"id {kind}, words array<int>, at array<int>, runs array<long>").withColumn("row", F.monotonically_increasing_id())
 
 
-def _contexts(batches):
-    """One row for each repeated suffix: the run, the words after it and before it (the nearest first)."""
-    reach = np.arange(AROUND - 1)
+def _windows(batches):
+    """One row for each stretch in ``found``: its place, a hash of all its words, and the hashes of its windows."""
     for batch in batches:
         for a in range(0, batch.num_rows, 200):
             part = batch.slice(a, 200)
-            words, first = part.column("words").flatten().to_numpy(), np.concatenate([[0], np.cumsum(part.column("words").value_lengths())]).astype(np.int64)
-            many = part.column("found").value_lengths().to_numpy()
-            row = np.repeat(np.arange(part.num_rows), many)
-            found = part.column("found").flatten()
-            at = found.field("at").to_numpy() + first[row]
-            room = np.stack([at - first[row], first[row + 1] - at - RUN], axis=1).clip(0, AROUND - 1)
-            last = len(words) - 1
-            after, before = words[np.minimum(at[:, None] + RUN + reach, last)], words[np.maximum(at[:, None] - 1 - reach, 0)]
-            after[reach >= room[:, 1:]] = before[reach >= room[:, :1]] = 0
-            size = 4 * (AROUND - 1)
-            bounds = pa.py_buffer((np.arange(len(row) + 1) * size).astype(np.int32))
-            binary = lambda x: pa.Array.from_buffers(pa.binary(), len(row), [None, bounds, pa.py_buffer(np.ascontiguousarray(x))])
-            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), part.column("row").take(pa.array(row)), found.field("run"), found.field("at"), binary(after), binary(before), *(pa.array(room[:, k].astype(np.int32)) for k in (0, 1))], ["id", "row", "run", "at", "after", "before", "room_before", "room_after"])
-
-
-_SPANS = "row long, at int, start int, end int, copy_start int, copy_end int"
-
-
-def _compare(batches):
-    """For sorted suffixes: how far each shares words with another document, and with an earlier one.
-
-    An earlier document is one with a smaller id. The first and last suffix, and the earliest and
-    latest ones of their stretches, are given out again, as they may have like suffixes in the next partition.
-    """
-    names = None
-    carried = None
-    edges = []
-    for batch in batches:
-        names = batch.schema.names[:8]
-        table = pa.Table.from_batches([batch.select(names)])
-        joined = 0
-        if carried is not None:
-            joined = carried.num_rows - 1
-            table = pa.concat_tables([carried, table])
-        table = table.combine_chunks()
-        n = table.num_rows
-        if not n:
-            continue
-        column = {k: table.column(k).chunk(0) for k in names}
-        run, at, row = (column[k].to_numpy() for k in ("run", "at", "row"))
-        ids = pc.rank(column["id"], tiebreaker="min").to_numpy().astype(np.int64)
-        sides = {k: np.frombuffer(column[k].buffers()[2], np.int32)[column[k].offset * (AROUND - 1) :][: n * (AROUND - 1)].reshape(n, -1) for k in ("before", "after")}
-        room = {k: column[f"room_{k}"].to_numpy() for k in sides}
-
-        def shared(x, y):
-            out = []
-            for k, words in sides.items():
-                differ = words[x] != words[y]
-                length = np.where(differ.any(axis=1), differ.argmax(axis=1), AROUND - 1)
-                out.append(np.minimum(length, np.minimum(room[k][x], room[k][y])))
-            return out[0], out[1], (run[x] == run[y]) & (out[0] + out[1] + RUN >= LEAST)
-
-        left, right = np.arange(n - 1), np.arange(1, n)
-        like = shared(left, right)[2]
-        like[:joined] = True
-        stretch = np.concatenate([[0], np.cumsum(~like)])
-        order = np.lexsort((at, ids, stretch))
-        earliest, latest = (order[np.searchsorted(stretch[order], np.arange(stretch[-1] + 1), side) - (side == "right")] for side in ("left", "right"))
-        spans = np.zeros((n, 4), np.int32)  # words before and after the start of the run; the same for earlier documents
-        for x, y in ((left, right), (np.arange(n), earliest[stretch]), (np.arange(n), latest[stretch])):
-            before, after, same = shared(x, y)
-            same &= ids[x] != ids[y]
-            for one, other in ((x, y), (y, x)):
-                later = same & (ids[one] > ids[other])
-                for k, length, which in ((0, before, same), (1, after + RUN, same), (2, before, later), (3, after + RUN, later)):
-                    np.maximum.at(spans[:, k], one[which], length[which])
-        some = np.flatnonzero(spans[:, 1])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (row[some], at[some], at[some] - spans[some, 0], at[some] + spans[some, 1], at[some] - spans[some, 2], at[some] + spans[some, 3])] + [pa.nulls(len(some), column[k].type) for k in _EDGE], [*("row", "at", "start", "end", "copy_start", "copy_end"), *(f"edge_{k}" for k in _EDGE)])
-        if not edges:
-            edges = [table.take(pa.array(sorted({0, earliest[0], latest[0]})))]
-        carried = table.take(pa.array(sorted({earliest[-1], latest[-1], n - 1})))
-    if carried is not None:
-        ends = pa.concat_tables([*edges, carried]).combine_chunks()
-        yield pa.RecordBatch.from_arrays([ends.column("row").chunk(0), ends.column("at").chunk(0), *(pa.nulls(ends.num_rows, pa.int32()) for _ in range(4)), *(ends.column(k).chunk(0) for k in _EDGE)], [*("row", "at", "start", "end", "copy_start", "copy_end"), *(f"edge_{k}" for k in _EDGE)])
-
-
-_EDGE = ("id", "run", "after", "before", "room_before", "room_after")
+            bounds = lambda k, part=part: np.concatenate([[0], np.cumsum(part.column(k).value_lengths())]).astype(np.int64)
+            words, first = part.column("words").flatten().to_numpy(), bounds("words")
+            number = lambda k, part=part: np.repeat(np.arange(part.num_rows), part.column(k).value_lengths())
+            begin = part.column("at").flatten().to_numpy() + first[number("at")]
+            row, at = number("found"), part.column("found").flatten().to_numpy()
+            start = at + first[row]
+            follows = np.append(begin, len(words))[np.searchsorted(begin, start) + 1]
+            end = np.minimum(follows, first[row + 1] - LEAST + 1)
+            sums = prefix_sums(words.view(np.uint32))
+            kept = np.concatenate([[0], np.cumsum(end - start)])
+            place = np.arange(kept[-1]) + np.repeat(start - kept[:-1], end - start)
+            whole = span_hashes(sums, start, end + LEAST - 1).view(np.int64)
+            windows = lists(span_hashes(sums, place, place + LEAST).view(np.int64), kept)
+            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), part.column("row").take(pa.array(row)), pa.array(at), pa.array(whole), windows], ["id", "row", "at", "whole", "windows"])
 
 
 def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -152,33 +91,33 @@ def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str =
     has too), each an array of (start, end) in words. Null, empty and shorter texts share nothing,
     and rows without an id are left out. A passage that one document repeats by itself doesn't count.
     """
-    kept = stored(_suffixes(documents, doc_id, text))
+    kept = stored(_documents(documents, doc_id, text))
     single = kept.select("row", F.explode(F.arrays_zip("runs", "at")).alias("s")).select("row", F.col("s.runs").alias("run"), F.col("s.at").alias("at"))
-    repeated = stored(single.groupBy("run").agg(F.min("row").alias("one"), F.max("row").alias("other")).where("one <> other").select("run"))  # so that Spark can split the join where a run is frequent
-    found = single.join(repeated, "run").groupBy("row").agg(F.collect_list(F.struct("run", "at")).alias("found"))
+    # Small tables are stored before they are joined, so that Spark can split the join where a key is frequent.
+    repeated = stored(single.groupBy("run").agg(F.min("row").alias("one"), F.max("row").alias("other")).where("one <> other").select("run"))
+    found = single.join(repeated, "run").groupBy("row").agg(F.collect_list("at").alias("found"))
     kind = documents.schema[doc_id].dataType.simpleString()
-    context = kept.select("id", "row", "words").join(found, "row").mapInArrow(_contexts, f"id {kind}, row long, run long, at int, after binary, before binary, room_before int, room_after int")
-    order = ["run", "after", "before", "id", "at"]
-    edge = {"id": kind, "run": "long", "after": "binary", "before": "binary", "room_before": "int", "room_after": "int"}
-    schema = f"{_SPANS}, " + ", ".join(f"edge_{k} {v}" for k, v in edge.items())
-    compared = stored(stored(context).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, schema))
-    # At most six rows for each partition.
-    ends = compared.where("edge_run is not null").select(F.col("edge_id").alias("id"), "row", F.col("edge_run").alias("run"), "at", *(F.col(f"edge_{k}").alias(k) for k in _EDGE[2:])).distinct()
-    across = ends.coalesce(1).sortWithinPartitions(*order).mapInArrow(_compare, schema)
-    spans = compared.unionByName(across).where("start is not null").groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("passages"), F.collect_list(F.when(F.col("copy_end") > F.col("at"), F.struct(F.col("copy_start").alias("start"), F.col("copy_end").alias("end")))).alias("copies"))
+    stretches = stored(kept.select("id", "row", "words", "at").join(found, "row").mapInArrow(_windows, f"id {kind}, row long, at int, whole long, windows array<long>"))
+    different = stretches.groupBy("whole").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.first("windows").alias("windows"))
+    windows = stored(different.select("whole", "least", "most", F.posexplode("windows").alias("place", "window")))
+    shared = stored(windows.groupBy("window").agg(F.min("least").alias("least"), F.max("most").alias("most")).where("least <> most").select("window", "least"))
+    held = stored(windows.select("whole", "place", "window").join(shared, "window").groupBy("whole").agg(F.collect_list(F.struct("place", "least")).alias("held")))
+    span = lambda x: F.struct((F.col("at") + x["place"]).alias("start"), (F.col("at") + x["place"] + LEAST).alias("end"))
+    spans = stretches.select("id", "row", "at", "whole").join(held, "whole").select("row", F.transform("held", span).alias("passages"), F.transform(F.filter("held", lambda x: x["least"] < F.col("id")), span).alias("copies"))
+    spans = spans.mapInArrow(_merge, spans.schema).groupBy("row").agg(*(F.flatten(F.collect_list(k)).alias(k) for k in ("passages", "copies")))
     spanned = spans.join(kept.select("row", F.col("id").alias("doc_id"), F.size("words").cast("long").alias("n_words")), "row").select("doc_id", "n_words", "passages", "copies")
     return spanned.mapInArrow(_merge, spanned.schema)
 
 
 def _merge(batches):
+    """Joins the overlapping and touching spans of each row; other columns stay."""
     for batch in batches:
-        out = []
         for k in ("passages", "copies"):
             lengths, spans = batch.column(k).value_lengths().to_numpy(), batch.column(k).flatten()
             (row,), start, end = merged_spans((np.repeat(np.arange(len(lengths)), lengths),), spans.field("start").to_numpy(), spans.field("end").to_numpy())
             values = pa.StructArray.from_arrays([pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], ["start", "end"])
-            out.append(lists(values, np.searchsorted(row, np.arange(batch.num_rows + 1))))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_words"), *out], ["doc_id", "n_words", "passages", "copies"])
+            batch = batch.set_column(batch.schema.get_field_index(k), k, lists(values, np.searchsorted(row, np.arange(batch.num_rows + 1))))
+        yield batch
 
 
 def without_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
