@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from plain_words import split
 from vigia.llm.components import components
 from vigia.llm.contamination import find_passages
@@ -121,6 +122,14 @@ def test_near_duplicates(documents, words):
     assert {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(documents).collect()} == {i: (top(i), links[i]) for i in words}
 
 
+def test_one_row_stays_of_those_with_the_same_id_and_text(spark):
+    # Made up for the test.
+    one, other = (" ".join(f"{name}{i}" for i in range(30)) for name in ("one", "other"))
+    docs = spark.createDataFrame([(1, one), (1, one), (1, other), (2, one), (3, "short"), (3, "short"), (4, None)], "doc_id int, text string")
+    left = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(left, key=str) == sorted([(1, one), (1, other), (3, "short"), (4, None)], key=str)
+
+
 def test_large_group_of_near_copies_is_cut_into_blocks(spark, monkeypatch):
     from vigia.llm import near_duplicates as module
 
