@@ -34,6 +34,13 @@ def test_statistics_and_verdicts(documents):
         assert not (r.base_failed and r.kept)
 
 
+def test_lines_keep_their_outer_white_space(spark):
+    # Made up for the test.
+    texts = ["same line\r\nother\r\nsame line\r\n", "  same\nother\nsame", "same\nother\nsame  ", " same\nother\n same"]
+    got = judge_quality(spark.createDataFrame([(i, x, "en", "web") for i, x in enumerate(texts)], "doc_id int, text string, lang string, source string"))
+    assert {r.doc_id: r.n_dup_lines for r in got.collect()} == {0: 1, 1: 0, 2: 0, 3: 1}
+
+
 def test_outliers_are_rejected_and_their_group_is_kept(spark):
     random = np.random.default_rng(0)
     text = lambda end: " ".join("x" * random.integers(2, 9) + str(i) + end for i in range(100))

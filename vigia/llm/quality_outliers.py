@@ -30,11 +30,12 @@ def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` without ``text`` but with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
 
     Words stand between spaces and the characters from tab to carriage return. A null text has none.
+    Lines are compared with all of their white space; those without words don't count.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     counted = documents.withColumn("_text", F.btrim(value, F.lit(" \t\n\v\f\r")))
     counted = counted.withColumn("_words", F.when(F.col("_text") == "", F.array().cast("array<string>")).otherwise(F.split("_text", SPACE)))
-    counted = counted.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda x: F.rlike(x, F.lit(r"[^ \t-\r]")))).withColumn("n_words", F.size("_words").cast("long"))
+    counted = counted.withColumn("_lines", F.filter(F.split(value, "\n"), lambda x: F.rlike(x, F.lit(r"[^ \t-\r]")))).withColumn("n_words", F.size("_words").cast("long"))
     counted = counted.withColumns({
         "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
         "n_symbols": F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long"),
