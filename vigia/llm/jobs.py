@@ -1,8 +1,8 @@
 """Jobs over the text tables: each takes (spark, location of the tables) and returns a DataFrame.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and ``conversations`` (conv_id,
-turn, role, text).
+toxic), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text), ``conversations`` (conv_id,
+turn, role, text) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 
 from vigia.llm.contamination import find_passages
 from vigia.llm.conversations import maximal_conversations
+from vigia.llm.manifest import prove_rows, row_digest
 from vigia.llm.near_duplicates import near_duplicates
 from vigia.llm.quality_outliers import judge_quality
 from vigia.llm.repeated_passages import repeated_passages
 from vigia.llm.resampling import resample
 from vigia.llm.sampled_pieces import sample_segmentations
+from vigia.llm.sharding import shard_documents
 from vigia.llm.token_counts import section_tokens
 from vigia.llm.toxicity import score_toxicity
 from vigia.llm.url_rules import PATTERNS, judge_urls, site_rule
+from vigia.llm.whitening import whiten
 from vigia.sources.tables import read_table
 
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
+#: Files that training reads at once.
+SHARDS = 40
 #: Sites whose verdict is set by hand; the longest that fits a URL decides.
 SITES = [
     ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"),
@@ -104,3 +109,29 @@ def contamination(found: DataFrame) -> DataFrame:
 def document_classes(spark: SparkSession, base: str) -> DataFrame:
     """The class of near-duplicates that every document is in, and how many others it is like."""
     return near_duplicates(read_table(spark, base, "documents"))
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """The shard of each document and its place in it; shards have nearly equal bytes, tokens and rows."""
+    dealt = shard_documents(read_table(spark, base, "documents"), SHARDS)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "tokens")
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every usable embedding along the eight leading components, with unit variance and no correlation."""
+    return whiten(read_table(spark, base, "embeddings"))
+
+
+def document_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """The digest of each document in the Merkle tree of all, by language, and a drill of its check.
+
+    For the drill, one seventh of the documents, chosen by id, claims one character more than it has.
+    ``verified`` is false for these alone, save where the number of characters is null.
+    """
+    docs = read_table(spark, base, "documents")
+    chosen = (F.crc32(F.col("doc_id").cast("string")) % 7) == 0
+    digest = lambda n_chars: row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    leaf = digest(F.col("n_chars"))
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(chosen, digest(F.col("n_chars") + 1)).otherwise(leaf).alias("claimed"))
+    proved = prove_rows(leaves, "lang", ["doc_id", "leaf"])
+    return proved.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
