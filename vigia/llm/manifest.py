@@ -135,7 +135,7 @@ def prove_rows(rows: DataFrame, group: str, order: list[str], leaf: str = "leaf"
     stand in any order among themselves. Neither digest may be null; an empty table gives an empty one.
     """
     kept = [c for c in rows.columns if c.lower() not in PROOF]
-    packed = rows.select(F.struct(*kept).alias("row"), F.col(group).alias("group"), *(F.col(c).alias(f"order_{i}") for i, c in enumerate(order)), F.col(leaf).alias("digest"), F.col(claimed).alias("claimed"))
+    packed = stored(rows.select(F.struct(*kept).alias("row"), F.col(group).alias("group"), *(F.col(c).alias(f"order_{i}") for i, c in enumerate(order)), F.col(leaf).alias("digest"), F.col(claimed).alias("claimed")))
     leaves = numbered(packed, "group", [f"order_{i}" for i in range(len(order))])
     leaves = stored(leaves.select(F.col("group_no").alias("tree"), "place", F.col("group_size").alias("size"), "digest", "claimed", "row"))
     levels = _levels(leaves, arity)
