@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.geometry import BUFFER_SEGMENTS, BUFFER_STEP, buffer_area_m2, parse_polygon_text, polygon_area
 from vigia.operators.buffer_join import buffer_join, merged_buffer_join
-from vigia.operators.nearest import nearest_site
+from vigia.operators.nearest import cells_of_sites, extent, nearest_site
 from vigia.operators.polygon_join import polygon_join, zone_cover
 from vigia.operators.union_area import union_area
 
@@ -133,18 +133,32 @@ def test_nearest_ties_go_to_smallest_name(spark):
     assert out[2] is None
 
 
-@pytest.mark.parametrize("cell", [0.05, 0.5, 30.0])
-def test_nearest_matches_all_distances(spark, cell):
+@pytest.mark.parametrize("crowd", [8, 100])
+def test_nearest_matches_all_distances(spark, crowd):
     rnd = random.Random(7)
     points = [(i, rnd.uniform(0, 10), rnd.uniform(0, 10)) for i in range(300)] + [(999, 80.0, -40.0), (1000, 2.0, 2.0)]
     places = [(f"s{i:03d}", rnd.uniform(0, 10), rnd.uniform(0, 10)) for i in range(40)] + [("b", 2.0, 2.25), ("a", 2.25, 2.0)]
     pts = spark.createDataFrame(points, "pid int, x double, y double")
     sites = spark.createDataFrame(places, "name string, sx double, sy double")
-    found = {r.pid: (r.nearest.distance, r.nearest.name) for r in nearest_site(pts, sites, "x", "y", "sx", "sy", ["name"], cell=cell).collect()}
+    found = {r.pid: (r.nearest.distance, r.nearest.name) for r in nearest_site(pts, sites, "x", "y", "sx", "sy", ["name"], crowd=crowd).collect()}
     assert found == {i: min((math.sqrt((sx - x) ** 2 + (sy - y) ** 2), n) for n, sx, sy in places) for i, x, y in points}
     assert [r.nearest for r in nearest_site(pts.limit(2), sites.limit(0), "x", "y", "sx", "sy", ["name"]).collect()] == [None, None]
 
 
+def test_crowded_sites_get_small_cells(spark):
+    rnd = random.Random(3)
+    # Most sites share a spot a thousandth as wide as the square; many stand at exactly one place.
+    places = [(f"s{i:04d}", 5 + rnd.gauss(0, 0.005), 5 + rnd.gauss(0, 0.005)) for i in range(600)] + [(f"t{i}", rnd.uniform(0, 10), rnd.uniform(0, 10)) for i in range(100)]
+    places += [(f"u{i:03d}", 7.0, 7.0) for i in range(200)]
+    points = [(i, rnd.uniform(-5, 15), rnd.uniform(-5, 15)) for i in range(100)] + [(100 + i, 5 + rnd.gauss(0, 0.006), 5 + rnd.gauss(0, 0.006)) for i in range(200)] + [(300, 7.0, 7.0)]
+    pts = spark.createDataFrame(points, "pid int, x double, y double")
+    sites = spark.createDataFrame(places, "name string, sx double, sy double")
+    found = {r.pid: (r.nearest.distance, r.nearest.name) for r in nearest_site(pts, sites, "x", "y", "sx", "sy", ["name"]).collect()}
+    assert found == {i: min((math.sqrt((sx - x) ** 2 + (sy - y) ** 2), n) for n, sx, sy in places) for i, x, y in points}
+    cells = cells_of_sites(sites, "sx", "sy", ["name"], extent(pts, "x", "y"))
+    assert max(c.agg(F.max(F.size("_sites"))).first()[0] for _, c in cells) <= 16
+
+
 def test_merged_buffers_take_each_point_once(spark):
     pts = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.5, 0.0), (3, 9.0, 9.0), (4, None, 0.0)], "pid int, x double, y double")
     sites = spark.createDataFrame([("u", 0.0, 0.5), ("u", 0.5, 0.0), ("v", 1.0, 0.0), ("v", None, None)], "unit string, sx double, sy double")
