@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigia.sources.records import quoted_records
 from vigia.session import exists, scratch_location
 from vigia.sources.schemas import RAW_SCHEMAS
 
@@ -60,25 +61,16 @@ def read_delimited(
 
     Quoted fields keep their delimiters, line breaks and doubled quotes; an empty field is NULL and a
     quoted empty one is empty text; a value that does not fit its declared type fails the read. Files
-    are split among tasks unless a field holds a line break, which an odd number of quotes in a line
-    shows.
+    are split among tasks, also where fields hold line breaks, which an odd number of quotes in a line shows.
     """
+    options = {
+        "sep": sep, "quote": '"', "escape": '"', "nullValue": NO_VALUE, "emptyValue": "", "dateFormat": date_format, "mode": "FAILFAST",
+    }
     quotes = F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit("")))
-    broken = not spark.read.text(paths).where(quotes % 2 == 1).isEmpty()
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", broken)
-        .option("nullValue", NO_VALUE)
-        .option("emptyValue", "")
-        .option("dateFormat", date_format)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", True)
-        .csv(paths)
-    )
+    if spark.read.text(paths).where(quotes % 2 == 1).isEmpty():
+        return spark.read.schema(schema).options(header=True, enforceSchema=True, **options).csv(paths)
+    fields = F.from_csv("record", ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), {**options, "multiLine": "true"})
+    return quoted_records(spark, paths).select(fields.alias("fields")).select("fields.*")
 
 
 def write_table(
