@@ -10,6 +10,7 @@ from vigia.operators.polygon_join import zone_cover
 from vigia.plans import analytics as A
 from vigia.plans import jobs
 from vigia.plans.warehouse import yearly_id
+from vigia.sources.versions import version_in_use
 
 
 def rows(df, *columns):
@@ -81,7 +82,7 @@ def test_fact_ids_of_any_number_of_tasks(spark):
 
 def test_replaced_year(spark, sf0001, tmp_path):
     jobs.write_warehouse(spark, sf0001, str(tmp_path))
-    table = f"{tmp_path}/crimes"
+    table = f"{version_in_use(spark, str(tmp_path))}/crimes"
     counts = lambda: dict(spark.read.parquet(table).groupBy("year").count().collect())
     before = counts()
     for _ in range(2):
@@ -94,6 +95,28 @@ def test_replaced_year(spark, sf0001, tmp_path):
     assert counts() == {y: n for y, n in before.items() if y != 2021}
 
 
+def test_stopped_replacement_can_run_again(spark, sf0001, tmp_path, monkeypatch):
+    jobs.write_warehouse(spark, sf0001, str(tmp_path))
+    with monkeypatch.context() as m:
+        m.setattr(jobs.W, "build_statistics", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.replace_incident_year(spark, sf0001, str(tmp_path), 2021)
+        assert not jobs.is_complete(spark, str(tmp_path))
+        with pytest.raises(ValueError):
+            jobs.replace_incident_year(spark, sf0001, str(tmp_path), 2020)
+        # A rebuild that stops leaves the state of the version in use.
+        with pytest.raises(ZeroDivisionError):
+            jobs.write_warehouse(spark, sf0001, str(tmp_path))
+    jobs.replace_incident_year(spark, sf0001, str(tmp_path), 2021)
+    before = jobs.stored_warehouse(spark, str(tmp_path))
+    assert before.crime_statistics.count() > 0
+    with monkeypatch.context() as m:
+        m.setattr(jobs.W, "build_statistics", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.write_warehouse(spark, sf0001, str(tmp_path))
+    assert jobs.stored_warehouse(spark, str(tmp_path)).crime_statistics.count() == before.crime_statistics.count()
+
+
 def test_new_labels_in_a_long_session(spark, sf0001, tmp_path):
     for name in ("crime_reports_a", "crime_reports_b"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}")

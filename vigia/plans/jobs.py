@@ -23,6 +23,10 @@ from vigia.plans import warehouse as W
 from vigia.plans.warehouse import Warehouse
 from vigia.session import exists, scratch_location
 from vigia.sources.tables import RawTables, read_table, write_table
+from vigia.sources.versions import use_version, version_in_use, version_to_write
+
+#: State of a warehouse whose tables belong together.
+COMPLETE = "complete"
 
 
 def _wh(spark: SparkSession, base: str) -> Warehouse:
@@ -377,32 +381,40 @@ def _counts(spark: SparkSession, location: str, names: list[str], key: str) -> D
     return spark.createDataFrame(rows, schema)
 
 
-def _mark(spark: SparkSession, location: str, complete: bool) -> None:
-    """Note whether the tables of a warehouse belong together."""
-    write_table(spark.range(1).select(F.lit(complete).alias("complete")), f"{location}/build_state")
+def _mark(spark: SparkSession, tables: str, state: str) -> None:
+    """Note whether the tables of a warehouse version belong together."""
+    write_table(spark.range(1).select(F.lit(state).alias("state")), f"{tables}/build_state")
+
+
+def _state(spark: SparkSession, location: str) -> str | None:
+    tables = version_in_use(spark, location)
+    if tables is None or not exists(spark, f"{tables}/build_state/_SUCCESS"):
+        return None
+    return read_table(spark, tables, "build_state").first().state
 
 
 def is_complete(spark: SparkSession, location: str) -> bool:
-    """Whether the last job that changed the warehouse at ``location`` came to its end."""
-    return exists(spark, f"{location}/build_state/_SUCCESS") and read_table(spark, location, "build_state").first().complete
+    """Whether ``location`` has a warehouse, and no replacement of a year in it stopped half-way."""
+    return _state(spark, location) == COMPLETE
 
 
-def require_complete(spark: SparkSession, location: str) -> None:
+def stored_warehouse(spark: SparkSession, location: str) -> Warehouse:
+    """The tables of the current version of a complete warehouse."""
     if not is_complete(spark, location):
         raise ValueError(f"no complete warehouse at {location}: run rebuild_warehouse first")
+    return Warehouse.from_tables(spark, version_in_use(spark, location))
 
 
 def write_warehouse(spark: SparkSession, base: str, location: str) -> None:
-    """Write the eleven warehouse tables in dependency order; every write replaces its table.
+    """Write the eleven warehouse tables in dependency order, as a new version of the warehouse.
 
     Dimensions come first, then facts (partitioned by year), then the statistics, which are
-    computed from the stored facts. A run that stopped part-way is simply run again; until then no
-    report reads the warehouse.
+    computed from the stored facts. Reports read the version before until all are written. A run that
+    stopped part-way is simply run again.
     """
     Q.require_valid_schemas(spark, RawTables(spark, base))
     wh = _wh(spark, base)
-    out = location.rstrip("/")
-    _mark(spark, out, False)
+    out = version_to_write(spark, location)
     write_table(wh.communes, f"{out}/communes")
     write_table(wh.neighborhoods, f"{out}/neighborhoods")
     stored = Warehouse.from_tables(spark, out)
@@ -420,14 +432,15 @@ def write_warehouse(spark: SparkSession, base: str, location: str) -> None:
     wh.use("schools", read_table(spark, out, "schools"))
     write_table(wh.paths, f"{out}/paths")
     write_table(W.build_statistics(stored.crimes, stored.neighborhoods), f"{out}/crime_statistics")
-    _mark(spark, out, True)
+    _mark(spark, out, COMPLETE)
+    use_version(spark, location, out)
 
 
 def rebuild_warehouse(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Build every warehouse table from the raw feeds; returns (table_name, row_count)."""
     location = location or default_location(spark, "warehouse", base)
     write_warehouse(spark, base, location)
-    return _counts(spark, location, Warehouse.TABLES, "table_name")
+    return _counts(spark, version_in_use(spark, location), Warehouse.TABLES, "table_name")
 
 
 REPORTS = [
@@ -470,8 +483,7 @@ def write_reports(spark: SparkSession, warehouse_location: str, location: str) -
 
     The station-buffer counts feed four reports, so they are written first and read back.
     """
-    require_complete(spark, warehouse_location.rstrip("/"))
-    wh = Warehouse.from_tables(spark, warehouse_location)
+    wh = stored_warehouse(spark, warehouse_location)
     out = location.rstrip("/")
     station = A.subway_buffer_density(wh.facts, wh.subway_stations)
     write_table(station, f"{out}/subway_buffer_density")
@@ -494,11 +506,13 @@ def analysis_report_suite(spark: SparkSession, base: str, warehouse_location: st
                           location: str | None = None) -> DataFrame:
     """Run the fourteen analyses over the stored warehouse; returns (report_name, row_count).
 
-    A warehouse given by its location must be complete. Without one, the job builds its own first.
+    A warehouse given by its location must be complete. Without a location, the one that ``rebuild_warehouse``
+    wrote for these feeds is read, and built only if there is none.
     """
     if warehouse_location is None:
         warehouse_location = default_location(spark, "warehouse", base)
-        write_warehouse(spark, base, warehouse_location)
+        if not is_complete(spark, warehouse_location):
+            write_warehouse(spark, base, warehouse_location)
     location = location or default_location(spark, "reports", base)
     write_reports(spark, warehouse_location, location)
     return _counts(spark, location, REPORTS, "report_name")
@@ -519,14 +533,18 @@ def replace_incident_year(spark: SparkSession, base: str, warehouse_location: st
 
     Only that year's folder of the fact table is overwritten. Types and subtypes are resolved against
     the whole of both report tables and keep their stored keys; the statistics follow. Returns the
-    resulting fact table. Without a location, the job's own warehouse is used, and built if incomplete.
+    resulting fact table. Without a location, the job's own warehouse is used, and built if incomplete. No report reads
+    the warehouse if the job stopped half-way, until it ran again for the same year.
     """
-    out = (warehouse_location or default_location(spark, "warehouse", base)).rstrip("/")
-    if warehouse_location is None and not is_complete(spark, out):
-        write_warehouse(spark, base, out)
-    require_complete(spark, out)
-    wh = _wh(spark, base)
-    _mark(spark, out, False)
+    location = warehouse_location or default_location(spark, "warehouse", base)
+    replacing = f"replacing {year}"
+    if _state(spark, location) not in (COMPLETE, replacing):
+        if warehouse_location is not None:
+            raise ValueError(f"no complete warehouse at {location}: run rebuild_warehouse first")
+        write_warehouse(spark, base, location)
+    out = version_in_use(spark, location)
+    wh = _wh(spark, base)
+    _mark(spark, out, replacing)
     types = _add_labels(spark, out, "crime_type", "type_id", wh.crime_type)
     wh.use("crime_type", types)
     wh.use("crime_subtype", _add_labels(spark, out, "crime_subtype", "subtype_id", wh.crime_subtype))
@@ -534,5 +552,5 @@ def replace_incident_year(spark: SparkSession, base: str, warehouse_location: st
     write_table(wh.crimes.where(F.col("year") == year).drop("year"), f"{out}/crimes/year={year}")
     kept = Warehouse.from_tables(spark, out)
     write_table(W.build_statistics(kept.crimes, kept.neighborhoods), f"{out}/crime_statistics")
-    _mark(spark, out, True)
+    _mark(spark, out, COMPLETE)
     return kept.facts

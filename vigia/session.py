@@ -84,3 +84,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def write_empty_file(spark: SparkSession, path: str) -> None:
+    """Creates ``path``, which must not exist. Its name is all that it says, so no one sees half of it."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.create(hpath, False).close()
