@@ -118,11 +118,14 @@ def find_passages(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id"
 
     Returns one row for each document, in which ``doc_id`` names it: ``n_words`` and ``hits``, an
     array of (item, start, end) in words, merged where windows of an item overlap. Documents
-    that are null or empty have no words and no hits; items without words are never found.
+    that are null or empty have no words and no hits; items without words are never found. Rows that
+    repeat an id, or have none, are separate documents; ``documents`` must be a stored table then, as
+    its rows are told apart by their place in it.
     """
-    parts = []
+    row = F.struct(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"))
+    documents, doc_id, parts = documents.select(row.alias("_row"), F.col(text).alias("_text")), "_row", []
     for ids, hashes in _item_blocks(items, item_id, text):
-        index = stored(build_index(documents, doc_id, text, np.unique(np.concatenate([np.zeros(1, np.int64), *hashes]))))
+        index = stored(build_index(documents, doc_id, "_text", np.unique(np.concatenate([np.zeros(1, np.int64), *hashes]))))
         # At most one row for each word of the block.
         counts = dict(index.select(F.explode(F.arrays_zip("terms", "sizes")).alias("x")).groupBy("x.terms").agg(F.sum("x.sizes")).collect())
         groups: dict[int, list] = {}
@@ -134,7 +137,9 @@ def find_passages(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     out = parts[0]
     for more in parts[1:]:
         out = out.unionByName(more)
-    return out if len(parts) == 1 else out.groupBy("doc_id", "n_words").agg(F.flatten(F.collect_list("hits")).alias("hits"))
+    if len(parts) > 1:
+        out = out.groupBy("doc_id", "n_words").agg(F.flatten(F.collect_list("hits")).alias("hits"))
+    return out.withColumn("doc_id", F.col("doc_id.id"))
 
 
 def _hits_type(item_type: T.DataType) -> T.ArrayType:

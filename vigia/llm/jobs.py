@@ -45,7 +45,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     """The toxicity of every document. A third of the labels, chosen by id, is held out from training."""
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3) == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     scored = score_toxicity(read_table(spark, base, "documents"), read_table(spark, base, "labels").where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 

@@ -98,8 +98,7 @@ def resample(documents: DataFrame, target: DataFrame, size: int | None = None, d
 
     By default it takes as many as have a log weight of FLOOR or more. Returns ``doc_id``,
     ``log_weight`` and ``perturbed``, the log weight with the noise that the choice went by. The
-    noise depends on the id and the seed alone. Null and empty texts have the log weight 0;
-    documents without an id can't be chosen.
+    noise depends on the id and the seed alone. Documents without words or without an id can't be chosen.
     """
     ratios = documents.sparkSession.sparkContext.broadcast(log_ratios(documents, target, doc_id, text))
 
@@ -108,10 +107,10 @@ def resample(documents: DataFrame, target: DataFrame, size: int | None = None, d
             bucket, of = _features(batch.column(text))
             n = np.bincount(of, minlength=batch.num_rows)
             weight = np.bincount(of, ratios.value[bucket], batch.num_rows) * np.minimum(1, EVIDENCE / np.maximum(n, 1))
-            yield pa.RecordBatch.from_arrays([batch.column(doc_id), pa.array(weight)], ["doc_id", "log_weight"])
+            yield pa.RecordBatch.from_arrays([batch.column(doc_id), pa.array(weight, mask=n == 0)], ["doc_id", "log_weight"])
 
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
-    weighed = documents.select(doc_id, text).where(F.col(doc_id).isNotNull()).mapInArrow(weigh, f"doc_id {documents.schema[doc_id].dataType.simpleString()}, log_weight double")
+    weighed = documents.select(doc_id, text).where(F.col(doc_id).isNotNull()).mapInArrow(weigh, f"doc_id {documents.schema[doc_id].dataType.simpleString()}, log_weight double").where("log_weight is not null")
     weighed = stored(weighed.withColumn("perturbed", F.col("log_weight") - F.log(-F.log(uniform))))
     if size is None:
         size = weighed.where(F.col("log_weight") >= FLOOR).count()
