@@ -18,31 +18,47 @@ from vigia.llm.sampled_pieces import sample_segmentations
 from vigia.sources.tables import read_table, stored
 
 
+#: Names the rows of a stage, as ids can be null or repeated.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, a stored table, with the place of each row in it."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
 def choose_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drops documents that don't read like those labelled as good."""
-    chosen = resample(docs, read_table(spark, base, "labels").where("quality = 1"))
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Drops documents that don't read like those labelled as good, and those without words."""
+    rows = numbered(docs)
+    good = read_table(spark, base, "labels").where("quality = 1").select("doc_id").distinct()
+    chosen = resample(rows, rows.select("doc_id", ROW).join(good, "doc_id"), doc_id=ROW)
+    return rows.join(chosen.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps the document with the least id of each class of near-duplicates.
+    """Keeps the first row of each class of near-duplicates, exact copies and repeated rows included.
 
-    Of rows with the same id and the same text one stays.
+    Texts without words are like none and stay.
     """
-    copies = near_duplicates(docs).where("doc_id <> class_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    rows = numbered(docs)
+    copies = near_duplicates(rows, doc_id=ROW).where("doc_id <> class_id")
+    return rows.join(copies.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Cuts long passages that an earlier document has too; ``n_chars`` follows the text."""
-    cut = without_copies(docs)
+    """Cuts long passages that an earlier row has too; ``n_chars`` follows the text.
+
+    A row of which no word remains goes. Null and empty texts stay as they are.
+    """
+    cut = without_copies(numbered(docs), doc_id=ROW).select(docs.columns)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drops documents of which a twentieth or more is text of benchmark items."""
-    found = contamination(find_passages(docs, read_table(spark, base, "benchmark"))).where("contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Drops rows of which a twentieth or more is text of benchmark items. Null and empty texts stay."""
+    rows = numbered(docs)
+    found = contamination(find_passages(rows, read_table(spark, base, "benchmark"), doc_id=ROW)).where("contaminated")
+    return rows.join(found.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def segment(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
