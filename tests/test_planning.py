@@ -72,7 +72,7 @@ def test_reports_refuse_an_unfinished_warehouse(spark, sf0001, tmp_path, monkeyp
         raise InterruptedError
 
     with monkeypatch.context() as m:
-        m.setattr(jobs.W, "build_statistics", stop)
+        m.setattr(jobs.W, "statistics_from_counts", stop)
         with pytest.raises(InterruptedError):
             jobs.write_warehouse(spark, sf0001, str(tmp_path))
     with pytest.raises(ValueError, match="no complete warehouse"):

@@ -405,6 +405,12 @@ def stored_warehouse(spark: SparkSession, location: str) -> Warehouse:
     return Warehouse.from_tables(spark, version_in_use(spark, location))
 
 
+def _write_statistics(spark: SparkSession, tables: str, neighborhoods: DataFrame) -> None:
+    """Add up the stored counts of each year, so that a replaced year needs no facts of the others."""
+    counts = spark.read.schema("neighborhood string, n long, year int").parquet(f"{tables}/zone_counts")
+    write_table(W.statistics_from_counts(counts, neighborhoods), f"{tables}/crime_statistics")
+
+
 def write_warehouse(spark: SparkSession, base: str, location: str) -> None:
     """Write the eleven warehouse tables in dependency order, as a new version of the warehouse.
 
@@ -431,7 +437,8 @@ def write_warehouse(spark: SparkSession, base: str, location: str) -> None:
     write_table(wh.schools, f"{out}/schools")
     wh.use("schools", read_table(spark, out, "schools"))
     write_table(wh.paths, f"{out}/paths")
-    write_table(W.build_statistics(stored.crimes, stored.neighborhoods), f"{out}/crime_statistics")
+    write_table(W.zone_counts(stored.crimes, stored.neighborhoods), f"{out}/zone_counts", partition_by=["year"])
+    _write_statistics(spark, out, stored.neighborhoods)
     _mark(spark, out, COMPLETE)
     use_version(spark, location, out)
 
@@ -551,6 +558,8 @@ def replace_incident_year(spark: SparkSession, base: str, warehouse_location: st
     # Written to the year's own folder, so that a year without facts ends empty.
     write_table(wh.crimes.where(F.col("year") == year).drop("year"), f"{out}/crimes/year={year}")
     kept = Warehouse.from_tables(spark, out)
-    write_table(W.build_statistics(kept.crimes, kept.neighborhoods), f"{out}/crime_statistics")
+    counts = W.zone_counts(kept.crimes.where(F.col("year") == year), kept.neighborhoods)
+    write_table(counts.drop("year"), f"{out}/zone_counts/year={year}")
+    _write_statistics(spark, out, kept.neighborhoods)
     _mark(spark, out, COMPLETE)
     return kept.facts

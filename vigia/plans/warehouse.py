@@ -261,10 +261,14 @@ def build_statistics(facts: DataFrame, neighborhoods: DataFrame, cover: DataFram
     Only facts strictly inside a neighborhood count, once per neighborhood holding them. Year rows
     divide by the declared area of all neighborhoods. There is no grand total.
     """
+    return statistics_from_counts(zone_counts(facts, neighborhoods, cover), neighborhoods)
+
+
+def zone_counts(facts: DataFrame, neighborhoods: DataFrame, cover: DataFrame | None = None) -> DataFrame:
+    """Facts strictly inside each neighborhood by year: ``neighborhood``, ``year`` and ``n``."""
     cov = cover if cover is not None else neighborhood_cover(neighborhoods)
     inside = polygon_join(facts.select("longitude", "latitude", "year"), None, "longitude", "latitude", cover=cov)
-    counts = inside.groupBy("neighborhood", "year").agg(F.count(F.lit(1)).alias("n"))
-    return statistics_from_counts(counts, neighborhoods)
+    return inside.groupBy("neighborhood", "year").agg(F.count(F.lit(1)).alias("n"))
 
 
 def statistics_from_counts(counts: DataFrame, neighborhoods: DataFrame) -> DataFrame:
