@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,3 +235,20 @@ def test_union_area_matches_brute_force(spark):
     assert set(got) == set(expected)
     for g in expected:
         assert got[g] == pytest.approx(expected[g], rel=1e-9), g
+
+
+def test_union_area_of_a_crowd(spark):
+    """Hundreds of overlapping buffers against upright cuts through them (centres made up for the test)."""
+    random_places = np.random.default_rng(3)
+    centres = random_places.uniform(0, 6, (700, 2)) * [1, 0.5]
+    side = np.cos(np.arange(17) * np.pi / 16)[::-1], np.sin(np.arange(17) * np.pi / 16)[::-1]
+    width, expected = 0.002, 0.0
+    for x in np.arange(-1, 7, width) + width / 2:
+        near = centres[np.abs(centres[:, 0] - x) < 1]
+        half = np.interp(x - near[:, 0], *side)
+        low, high = near[:, 1] - half, near[:, 1] + half
+        order = np.argsort(low)
+        low, high = low[order], np.maximum.accumulate(high[order])
+        expected += width * np.maximum(high - np.maximum(low, np.append(-np.inf, high[:-1])), 0).sum()
+    df = spark.createDataFrame([("a", *map(float, c)) for c in centres], "g string, x double, y double")
+    assert union_area(df, ["g"], "x", "y", 1.0).first().union_area_m2 / 1e10 == pytest.approx(expected, rel=1e-4)

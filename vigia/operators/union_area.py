@@ -1,84 +1,77 @@
 """Area of the union of 32-gon buffers per group, overlaps counted once.
 
-Exact plane sweep, split by a grid so no group is handled by one task as a whole. Each group's
-distinct centres are expanded to the cells (side 2r) their buffer box overlaps; within a cell the
-covered length along a vertical line is piecewise linear in x, with kinks only at buffer vertices,
-at crossings of two buffers' edges, at crossings of an edge with the cell's top or bottom, and at
-the cell's sides. Between consecutive such x values the covered length is linear, so slab width
-times the length at the slab's midpoint is exact. The length at a midpoint is the union of the
-buffers' y-intervals, merged with a running-maximum window. Summing over slabs and cells gives the
-union's area.
-
-Work is per (group, cell): the edge-crossing candidates are pairs of buffers of one group in one
-cell closer than 2r, so their number is bounded by how densely buffers overlap, not by group size.
+The area inside a closed outline is the sum of x dy along it, so only the outer edges count: each
+buffer edge loses the parts that lie inside other buffers of its group, and what remains is summed.
+Buffers are dealt to grid cells together with all that reach theirs, which takes one grouping; a cell
+works through its own buffers in blocks, so its memory follows the number of distinct centres in it
+and not the number of overlapping pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigia.functions.geometry import BUFFER_SEGMENTS, BUFFER_STEP, SQ_DEGREE_M2, grid_cell
+from vigia.functions.geometry import BUFFER_APOTHEM, BUFFER_SEGMENTS, BUFFER_STEP, SQ_DEGREE_M2, grid_cell
 
-_HALF = BUFFER_SEGMENTS // 2
+#: Pairs of buffers compared at once.
+BLOCK_PAIRS = 2000
+#: Offsets across an edge, in radii, below which two edges count as lying on one line.
+SAME_LINE = 1e-12
 
+# The buffer of radius 1 around the origin: vertices, edges and outward normals.
+_ANGLES = np.arange(BUFFER_SEGMENTS) * BUFFER_STEP
+_VERTICES = np.stack([np.cos(_ANGLES), np.sin(_ANGLES)], axis=1)
+_EDGES = np.roll(_VERTICES, -1, axis=0) - _VERTICES
+_NORMALS = np.stack([np.cos(_ANGLES + BUFFER_STEP / 2), np.sin(_ANGLES + BUFFER_STEP / 2)], axis=1)
+# How fast the way along edge k (columns) nears side j (rows), and how far from it the edge begins.
+_SPEED = _NORMALS @ _EDGES.T
+_ROOM = BUFFER_APOTHEM - _NORMALS @ _VERTICES.T
+_SAME = np.eye(BUFFER_SEGMENTS, dtype=bool)
+_PARALLEL = _SAME | np.roll(_SAME, BUFFER_SEGMENTS // 2, axis=0)
+_SAFE = np.where(_PARALLEL, 1.0, _SPEED)
 
-def _vx(cx: Column, r: float, k) -> Column:
-    """x of vertex ``k`` of the buffer centred at x ``cx`` (vertex 32 closes the ring)."""
-    return cx + F.lit(r) * F.cos(k * BUFFER_STEP)
 
+def _hidden(offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The part (from, to) of each edge of a buffer that another one hides, whose centre is ``offset`` radii away.
 
-def _vy(cy: Column, r: float, k) -> Column:
-    return cy + F.lit(r) * F.sin(k * BUFFER_STEP)
-
-
-def _half_height(dx: Column, r: float) -> Column:
-    """Half the vertical extent of the buffer at horizontal offset ``dx`` (|dx| < r)."""
-    theta = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dx / F.lit(r))))
-    k = F.least(F.floor(theta / F.lit(BUFFER_STEP)), F.lit(_HALF - 1)).cast("int")
-    xk, yk = F.lit(r) * F.cos(k * BUFFER_STEP), F.lit(r) * F.sin(k * BUFFER_STEP)
-    xk1, yk1 = F.lit(r) * F.cos((k + 1) * BUFFER_STEP), F.lit(r) * F.sin((k + 1) * BUFFER_STEP)
-    return yk + (dx - xk) * (yk1 - yk) / (xk1 - xk)
-
-
-def _edge(cx: Column, cy: Column, r: float, k: Column, prefix: str) -> list[Column]:
-    """Start and direction of edge ``k`` of the buffer centred at (cx, cy)."""
-    x1, y1 = _vx(cx, r, k), _vy(cy, r, k)
-    return [
-        x1.alias(f"{prefix}x"), y1.alias(f"{prefix}y"),
-        (_vx(cx, r, k + 1) - x1).alias(f"{prefix}dx"), (_vy(cy, r, k + 1) - y1).alias(f"{prefix}dy"),
-    ]
-
-
-def _near_box(ex: Column, ey: Column, edx: Column, edy: Column, bx: Column, by: Column, r: float) -> Column:
-    """Whether an edge's bounding box meets the box of the buffer centred at (bx, by)."""
-    return (
-        (F.greatest(ex, ex + edx) >= bx - r) & (F.least(ex, ex + edx) <= bx + r)
-        & (F.greatest(ey, ey + edy) >= by - r) & (F.least(ey, ey + edy) <= by + r)
-    )
-
-
-def _pair_crossings(pairs: DataFrame, grp: list[str], r: float) -> DataFrame:
-    """x of every crossing between an edge of buffer A and an edge of buffer B, per pair.
-
-    Only edges whose box meets the other buffer's box can cross it, so each side is narrowed to
-    those edges before they are paired.
+    Of two edges on one line, the buffer with the smaller centre keeps what they share.
     """
-    n = BUFFER_SEGMENTS
-    ax, ay, bx, by = F.col("_x"), F.col("_y"), F.col("_bx"), F.col("_by")
-    a_edges = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_k")).select(
-        "*", *_edge(ax, ay, r, F.col("_k"), "_a")
-    ).where(_near_box(F.col("_ax"), F.col("_ay"), F.col("_adx"), F.col("_ady"), bx, by, r))
-    both = a_edges.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_j")).select(
-        "*", *_edge(bx, by, r, F.col("_j"), "_e")
-    ).where(_near_box(F.col("_ex"), F.col("_ey"), F.col("_edx"), F.col("_edy"), ax, ay, r))
-    ux, uy, vx, vy = F.col("_adx"), F.col("_ady"), F.col("_edx"), F.col("_edy")
-    wx, wy = F.col("_ex") - F.col("_ax"), F.col("_ey") - F.col("_ay")
-    den = ux * vy - uy * vx
-    t = (wx * vy - wy * vx) / den
-    u = (wx * uy - wy * ux) / den
-    ok = (den != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
-    return both.where(ok).select(*grp, "_x0", "_x1", (F.col("_ax") + t * ux).alias("_cx"))
+    across = offset @ _NORMALS.T
+    limit = (_ROOM + across[:, :, None]) / _SAFE
+    until = np.where(~_PARALLEL & (_SPEED > 0), limit, 1.0).min(axis=1)
+    since = np.where(~_PARALLEL & (_SPEED < 0), limit, 0.0).max(axis=1)
+    smaller = (offset[:, 0] < 0) | ((offset[:, 0] == 0) & (offset[:, 1] < 0))
+    behind = np.where(np.abs(across) <= SAME_LINE, smaller[:, None], across > 0)
+    behind &= across < 2 * BUFFER_APOTHEM
+    return np.clip(since, 0, 1), np.where(behind, np.clip(until, 0, 1), 0.0)
+
+
+def _outline(own: np.ndarray, near: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each buffer of ``own``, in radii: x dy and dy along its outer edges, with x from its centre."""
+    i, j = np.nonzero(np.abs(near[None, :, :] - own[:, None, :]).max(axis=2) < 2 * radius)
+    offset = (near[j] - own[i]) / radius
+    other = offset.any(axis=1)
+    offset = offset[other]
+    pieces = [_hidden(offset[a : a + BLOCK_PAIRS]) for a in range(0, max(len(offset), 1), BLOCK_PAIRS)]
+    since, until = (np.concatenate(x) for x in zip(*pieces, strict=True))
+    edge = (i[other][:, None] * BUFFER_SEGMENTS + np.arange(BUFFER_SEGMENTS)).ravel()
+    since, until = since.ravel(), until.ravel()
+    hidden = until > since
+    edge, since, until = edge[hidden], since[hidden], until[hidden]
+    order = np.lexsort((since, edge))
+    edge, since, until = edge[order], since[order], until[order]
+    reach = np.maximum.accumulate(until + 2 * edge) - 2 * edge if len(edge) else until
+    since[1:] = np.maximum(since[1:], np.where(edge[1:] == edge[:-1], reach[:-1], 0))
+    share = np.maximum(until - since, 0)
+    k = edge % BUFFER_SEGMENTS
+    dy = _EDGES[k, 1] * share
+    x_dy = (_VERTICES[k, 0] + _EDGES[k, 0] * (since + until) / 2) * dy
+    whole = ((_VERTICES[:, 0] + _EDGES[:, 0] / 2) * _EDGES[:, 1]).sum()
+    total = lambda values: np.bincount(edge // BUFFER_SEGMENTS, values, len(own))
+    return whole - total(x_dy), -total(dy)
 
 
 def union_area(sites: DataFrame, keys: list[str], sx: str, sy: str, radius: float) -> DataFrame:
@@ -88,66 +81,31 @@ def union_area(sites: DataFrame, keys: list[str], sx: str, sy: str, radius: floa
     site are absent.
     """
     r = float(radius)
-    s = 2 * r
-    # Group keys may be NULL, so groups are carried by one non-NULL text key.
-    located = sites.where(F.col(sx).isNotNull() & F.col(sy).isNotNull()).select(
-        *keys, F.to_json(F.struct(*keys)).alias("_u"), F.col(sx).alias("_x"), F.col(sy).alias("_y")
-    )
-    names = located.select("_u", *keys).dropDuplicates(["_u"])
-    centres = located.select("_u", "_x", "_y").dropDuplicates(["_u", "_x", "_y"])
-    grp = ["_u", "_gx", "_gy"]
-    bc = centres.select(
-        "*", F.explode(F.sequence(grid_cell(F.col("_x") - r, s), grid_cell(F.col("_x") + r, s))).alias("_gx")
-    ).select(
-        "*", F.explode(F.sequence(grid_cell(F.col("_y") - r, s), grid_cell(F.col("_y") + r, s))).alias("_gy")
-    ).withColumn("_x0", F.col("_gx") * s).withColumn("_x1", (F.col("_gx") + 1) * s) \
-     .withColumn("_y0", F.col("_gy") * s).withColumn("_y1", (F.col("_gy") + 1) * s)
-
-    x, y = F.col("_x"), F.col("_y")
-    # Vertices, and crossings of edges with the cell's top and bottom lines.
-    verts = F.transform(F.sequence(F.lit(0), F.lit(BUFFER_SEGMENTS - 1)), lambda k: _vx(x, r, k))
-
-    def line_crossings(c: Column) -> Column:
-        def at(k):
-            y1, y2 = _vy(y, r, k), _vy(y, r, k + 1)
-            x1, x2 = _vx(x, r, k), _vx(x, r, k + 1)
-            return F.when((y1 - c) * (y2 - c) < 0, x1 + (c - y1) * (x2 - x1) / (y2 - y1))
-        return F.filter(F.transform(F.sequence(F.lit(0), F.lit(BUFFER_SEGMENTS - 1)), at), lambda v: v.isNotNull())
-
-    own = bc.select(
-        *grp, "_x0", "_x1",
-        F.explode(F.concat(verts, line_crossings(F.col("_y0")), line_crossings(F.col("_y1")),
-                           F.array(F.col("_x0"), F.col("_x1")))).alias("_cx"),
-    )
-    a = bc.select(*grp, "_x", "_y", "_x0", "_x1")
-    b = bc.select(*grp, F.col("_x").alias("_bx"), F.col("_y").alias("_by"))
-    dxp, dyp = F.col("_bx") - F.col("_x"), F.col("_by") - F.col("_y")
-    pairs = a.join(b, grp).where(
-        ((F.col("_x") < F.col("_bx")) | ((F.col("_x") == F.col("_bx")) & (F.col("_y") < F.col("_by"))))
-        & (dxp * dxp + dyp * dyp < s * s)
-    )
-    crossed = _pair_crossings(pairs, grp, r)
-    xs = (
-        own.unionByName(crossed)
-        .where((F.col("_cx") >= F.col("_x0")) & (F.col("_cx") <= F.col("_x1")))
-        .select(*grp, "_cx")
-        .distinct()
-    )
-    w = Window.partitionBy(*grp).orderBy("_cx")
-    slabs = xs.withColumn("_next", F.lead("_cx").over(w)).where(F.col("_next") > F.col("_cx")) \
-        .select(*grp, F.col("_cx").alias("_xa"), F.col("_next").alias("_xb"))
-    slabs = slabs.withColumn("_xm", (F.col("_xa") + F.col("_xb")) / 2)
-
-    spans = slabs.join(bc.select(*grp, "_x", "_y", "_y0", "_y1"), grp).where(F.abs(F.col("_xm") - F.col("_x")) < r)
-    h = _half_height(F.col("_xm") - F.col("_x"), r)
-    spans = spans.select(
-        *grp, "_xa", "_xb",
-        F.greatest(F.col("_y") - h, F.col("_y0")).alias("_lo"),
-        F.least(F.col("_y") + h, F.col("_y1")).alias("_hi"),
-    ).where(F.col("_hi") > F.col("_lo"))
-    wm = Window.partitionBy(*grp, "_xa").orderBy("_lo", "_hi").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.max("_hi").over(wm)
-    covered = F.greatest(F.lit(0.0), F.col("_hi") - F.greatest(F.col("_lo"), F.coalesce(prev, F.col("_lo"))))
-    pieces = spans.withColumn("_len", covered).withColumn("_a", F.col("_len") * (F.col("_xb") - F.col("_xa")))
-    areas = pieces.groupBy("_u").agg((F.sum("_a") * SQ_DEGREE_M2).alias("union_area_m2"))
-    return names.join(areas, "_u").drop("_u")
+    size = 4 * r
+    reach = lambda c: F.explode(F.sequence(grid_cell(F.col(c) - 2 * r, size), grid_cell(F.col(c) + 2 * r, size)))
+    located = sites.where(F.col(sx).isNotNull() & F.col(sy).isNotNull()).select(*keys, F.col(sx).alias("_x"), F.col(sy).alias("_y"))
+    cells = located.select("*", reach("_x").alias("_cell_x")).select("*", reach("_y").alias("_cell_y"))
+    cells = cells.groupBy(*keys, "_cell_x", "_cell_y").agg(F.collect_set(F.struct("_x", "_y")).alias("_near"))
+
+    def outlines(batches):
+        for batch in batches:
+            sums = []
+            for cell_x, cell_y, centres in zip(batch.column("_cell_x").to_pylist(), batch.column("_cell_y").to_pylist(), batch.column("_near"), strict=True):
+                near = np.stack([centres.values.field(c).to_numpy() for c in ("_x", "_y")], axis=1)
+                own = near[(np.floor(near / size) == (cell_x, cell_y)).all(axis=1)]
+                found = np.zeros(5)
+                step = max(1, BLOCK_PAIRS // len(near))
+                for a in range(0, len(own), step):
+                    block = own[a : a + step]
+                    x_dy, dy = _outline(block, near, r)
+                    found += x_dy.sum() * r * r, (block[:, 0] * dy).sum() * r, dy.sum() * r, block[:, 0].sum(), len(block)
+                sums.append(found)
+            columns = [pa.array(c) for c in np.array(sums).reshape(-1, 5).T]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keys), *columns], [*keys, "_local", "_moved", "_dy", "_sum_x", "_n"])
+
+    kinds = ", ".join(f"`{c}` {located.schema[c].dataType.simpleString()}" for c in keys)
+    parts = cells.mapInArrow(outlines, f"{kinds}, _local double, _moved double, _dy double, _sum_x double, _n double")
+    total = parts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("_local", "_moved", "_dy", "_sum_x", "_n")))
+    # dy sums up to zero but for rounding; taking x from the middle of the group keeps that small.
+    area = F.col("_local") + F.col("_moved") - F.col("_sum_x") / F.col("_n") * F.col("_dy")
+    return total.select(*keys, (area * SQ_DEGREE_M2).alias("union_area_m2"))
