@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vigia.llm import toxicity
 from vigia.llm.conversations import maximal_conversations
 from vigia.llm.jobs import SITES
-from vigia.llm.quality_outliers import judge_quality
+from vigia.llm.quality_outliers import VECTOR, judge_quality, robust_estimates
 from vigia.llm.resampling import resample
 from vigia.llm.url_rules import PATTERNS, judge_urls, site_rule
 
@@ -49,6 +49,23 @@ def test_outliers_are_rejected_and_their_group_is_kept(spark):
     assert got == {i: i % 4 != 0 for i in range(400)} | {1000: True}
 
 
+def test_estimates_equal_a_plain_search(spark):
+    random = np.random.default_rng(5)
+    table = random.normal(0, 1, (400, 4)) @ np.diag([0.1, 0.3, 0.2, 0.4]) @ (np.eye(4) + 0.3 * np.tri(4))
+    table[:80] += [1, 3, 0, 2]  # made up for the test: a fifth is junk
+    found = robust_estimates(spark.createDataFrame([("a", *map(float, x)) for x in table], ["_group", *VECTOR])).first()
+    centre, scatter = np.median(table, axis=0), np.eye(4)
+    for _ in range(30):
+        off = table - centre
+        core = table[np.argsort((off @ np.linalg.inv(scatter) * off).sum(axis=1))[:300]]
+        centre, scatter = core.mean(axis=0), 1.485 * np.cov(core.T, bias=True)
+    to_units = np.array([[found[f"w_{i}_{j}"] if j <= i else 0 for j in range(4)] for i in range(4)])
+    distances = lambda centre, inverse: np.sqrt(((table - centre) @ inverse * (table - centre)).sum(axis=1))
+    got = distances(np.array([found[f"m_{i}"] for i in range(4)]), to_units.T @ to_units)
+    assert np.allclose(got, distances(centre, np.linalg.inv(scatter)), rtol=0.05)
+    assert 1.5 < np.median(got[80:]) < 2.2 and got[:80].min() > 5
+
+
 def plain_verdict(url):
     found = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
     host, path = (found[1], found[2]) if found else ("", "")
