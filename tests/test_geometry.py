@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigia.functions.geometry import BUFFER_SEGMENTS, BUFFER_STEP, buffer_area_m2, parse_polygon_text, polygon_area
+from vigia.operators import nearest
 from vigia.operators.buffer_join import buffer_join, merged_buffer_join
 from vigia.operators.nearest import cells_of_sites, extent, nearest_site
 from vigia.operators.polygon_join import polygon_join, zone_cover
@@ -160,6 +161,13 @@ def test_crowded_sites_get_small_cells(spark):
     assert max(c.agg(F.max(F.size("_sites"))).first()[0] for _, c in cells) <= 16
 
 
+def test_cutting_cells_broadcasts_no_pairs(spark):
+    pairs = spark.range(50).selectExpr("0L _ix", "0L _iy", "id / 5D _sx", "id / 7D _sy")
+    for few, join in ((True, "BroadcastHashJoin"), (False, "SortMergeJoin")):
+        plan = nearest._cut(pairs, (0.0, 0.0, 10.0), 4, 4, few)._jdf.queryExecution().executedPlan().toString()
+        assert join in plan and "BuildLeft" not in plan
+
+
 def test_merged_buffers_take_each_point_once(spark):
     pts = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.5, 0.0), (3, 9.0, 9.0), (4, None, 0.0)], "pid int, x double, y double")
     sites = spark.createDataFrame([("u", 0.0, 0.5), ("u", 0.5, 0.0), ("v", 1.0, 0.0), ("v", None, None)], "unit string, sx double, sy double")
