@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigia.functions.geometry import BUFFER_SEGMENTS, BUFFER_STEP, buffer_area_m2, parse_polygon_text, polygon_area
-from vigia.operators import nearest
+from vigia.operators import buffer_counts, nearest
+from vigia.operators.buffer_counts import merged_buffer_counts
 from vigia.operators.buffer_join import buffer_join, merged_buffer_join
 from vigia.operators.nearest import cells_of_sites, extent, nearest_site
 from vigia.operators.polygon_join import polygon_join, zone_cover
@@ -175,6 +176,21 @@ def test_merged_buffers_take_each_point_once(spark):
     assert sorted((r.unit, r.pid) for r in found.collect()) == [("u", 1), ("u", 2), ("v", 1), ("v", 2)]
 
 
+def test_merged_buffer_counts_match_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(buffer_counts, "PART", 700)
+    monkeypatch.setattr(buffer_counts, "STEP", 500)
+    rnd = random.Random(5)
+    # Some points stand at one place, some on corners of a buffer and some at its centre.
+    points = [(2000 + i % 3, rnd.gauss(0, 4), rnd.gauss(0, 4)) for i in range(3000)] + [(2001, 1.0, 1.0)] * 900
+    points += [(2002, 3.0 + math.cos(k * BUFFER_STEP), 2.0 + math.sin(k * BUFFER_STEP)) for k in range(32)] + [(2000, 3.0, 2.0), (None, 3.0, 2.0), (2000, None, 2.0)]
+    sites = [(f"u{i % 30}", rnd.gauss(0, 3), rnd.gauss(0, 3)) for i in range(120)] + [("u1", 3.0, 2.0), ("u1", 3.2, 2.0), ("far", 90.0, 90.0), ("u1", None, 0.0)]
+    pts, units = spark.createDataFrame(points, "year int, x double, y double"), spark.createDataFrame(sites, "unit string, sx double, sy double")
+    args = ("x", "y", "sx", "sy", 1.0)
+    found = {(r.unit, r.year): r.n for r in merged_buffer_counts(pts, units, "unit", "year", *args).collect()}
+    pairs = merged_buffer_join(pts, units, "unit", *args).groupBy("unit", "year").count().collect()
+    assert found == {(r.unit, r.year): r["count"] for r in pairs}
+
+
 def _gon(cx, cy, r):
     return [(cx + r * math.cos(k * BUFFER_STEP), cy + r * math.sin(k * BUFFER_STEP)) for k in range(BUFFER_SEGMENTS)]
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.geometry import SQ_DEGREE_M2, buffer_area_m2, grid_cell, polygon_area
-from vigia.operators.buffer_join import buffer_join, merged_buffer_join
+from vigia.operators.buffer_counts import merged_buffer_counts
+from vigia.operators.buffer_join import buffer_join
 from vigia.operators.nearest import nearest_site
 from vigia.operators.pareto import pareto_cut
 from vigia.operators.polygon_join import polygon_join, zone_cover
@@ -396,9 +397,8 @@ def school_path_buffer_density(facts: DataFrame, paths: DataFrame, schools: Data
     unit_key = F.to_json(F.struct("path_id", "neighborhood"))
     sites = units.select(unit_key.alias("_unit"), F.col("longitude").alias("_sx"), F.col("latitude").alias("_sy")) \
         .distinct()
-    hits = merged_buffer_join(facts.select("year", "longitude", "latitude"), sites, "_unit", "longitude", "latitude",
-                              "_sx", "_sy", radius)
-    counts = hits.groupBy("_unit", "year").agg(F.count(F.lit(1)).alias("crimes_amount"))
+    counts = merged_buffer_counts(facts.select("year", "longitude", "latitude"), sites, "_unit", "year", "longitude", "latitude",
+                                  "_sx", "_sy", radius).withColumnRenamed("n", "crimes_amount")
     areas = union_area(units, ["path_id", "neighborhood"], "longitude", "latitude", radius).withColumn(
         "_unit", unit_key)
     return counts.join(areas.drop("path_id", "neighborhood"), "_unit").join(
