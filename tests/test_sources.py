@@ -4,11 +4,12 @@ import csv
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import types as T
 
 from vigia.sources.schemas import RAW_SCHEMAS
 from vigia.sources.feeds import import_feeds
-from vigia.sources.tables import read_delimited
+from vigia.sources.tables import read_delimited, write_table
 
 SCHEMA = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("note", T.StringType()), T.StructField("day", T.DateType()), T.StructField("size", T.DoubleType())])
 
@@ -57,3 +58,13 @@ def test_zone_files_and_other_column_orders(spark, tmp_path):
     import_feeds(spark, {"neighborhood_shapes": str(tmp_path / "zones.csv")}, str(tmp_path / "raw"), {"neighborhood_shapes": order})
     row = spark.read.parquet(str(tmp_path / "raw" / "neighborhood_shapes")).first()
     assert row.asDict() == {"multipolygon": values["multipolygon"], "neighborhood": "N,1", "commune": 1.0, "perimeter": 4.0, "area": 2.5, "object": None}
+
+
+def test_partitions_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    name, seen, parquet = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(int(spark.conf.get(name))), parquet(self, path)))
+    before = spark.conf.get(name)
+    rows = spark.range(0, 500, 1, 1).selectExpr("id", "id % 40 AS year")
+    write_table(rows, f"{tmp_path}/t", partition_by=["year"])
+    assert seen[0] > 1 and spark.conf.get(name) == before
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/t").collect()) == [(i, i % 40) for i in range(500)]

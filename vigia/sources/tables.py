@@ -19,6 +19,8 @@ from vigia.session import exists, scratch_location
 from vigia.sources.schemas import RAW_SCHEMAS
 
 
+#: Files of different partitions that a task has open at once; only with more of them must it sort its rows.
+OPEN_FILES = 32
 #: What the reader puts in place of an unquoted empty field; no text holds it.
 NO_VALUE = "\x00null\x00"
 
@@ -83,14 +85,21 @@ def write_table(
     """Write ``df`` as Parquet at ``path``.
 
     ``overwrite`` replaces the table; with ``dynamic`` only the partitions present in ``df`` are
-    replaced. ``append`` adds rows.
+    replaced. ``append`` adds rows. Each task writes the files of its partitions side by side, as sorting
+    its rows by partition would hold them all in memory.
     """
     writer = df.write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name, None)
+    conf.set(name, OPEN_FILES)
+    try:
+        writer.parquet(path)
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)
 
 
 def stored(df: DataFrame) -> DataFrame:
