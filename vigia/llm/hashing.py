@@ -17,8 +17,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
-#: Text bytes handled at once, which bounds the memory of a task; one longer text is handled alone.
-SLICE_BYTES = 2 << 20
+#: Text bytes handled at once; splitting and hashing them takes some forty times as much memory. One longer text is handled alone.
+SLICE_BYTES = 1 << 19
 
 
 def separator_table(characters: bytes) -> np.ndarray:

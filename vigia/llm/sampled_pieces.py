@@ -26,7 +26,7 @@ from vigia.llm.hashing import lists, mix, prefix_sums, shifts, slices, span_hash
 #: Text bytes worked on at once.
 SLICE = 1 << 17
 #: Edges of known words that a worker process keeps for later slices and tasks, about 28 bytes each.
-KEPT_EDGES = 3_000_000
+KEPT_EDGES = 1_000_000
 #: How far below a path's log probability a way to leave it still matters: by e**-40, less than numbers can tell.
 HOPELESS = 40.0
 SPACE = "▁"
