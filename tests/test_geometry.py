@@ -162,6 +162,20 @@ def test_crowded_sites_get_small_cells(spark):
     assert max(c.agg(F.max(F.size("_sites"))).first()[0] for _, c in cells) <= 16
 
 
+def test_few_sites_are_told_apart_by_small_cells(spark):
+    rnd = random.Random(11)
+    places = [(f"s{i:02d}", rnd.uniform(0, 10), rnd.uniform(0, 10)) for i in range(50)] + [("b", 12.0, 12.25), ("a", 12.25, 12.0), ("c", 12.0, 11.75)]
+    # One point lies far away, as where coordinates are missing, and one is equally near to three sites.
+    points = [(i, rnd.uniform(0, 10), rnd.uniform(0, 10)) for i in range(300)] + [(300, 900.0, -900.0), (301, 12.0, 12.0), (302, None, 1.0)]
+    pts = spark.createDataFrame(points, "pid int, x double, y double")
+    sites = spark.createDataFrame(places, "name string, sx double, sy double")
+    cells = cells_of_sites(sites, "sx", "sy", ["name"], extent(pts, "x", "y"))
+    assert max(c.agg(F.max(F.size("_sites"))).first()[0] for _, c in cells) <= len(places) // 8
+    found = {r.pid: r.nearest and (r.nearest.distance, r.nearest.name) for r in nearest_site(pts, sites, "x", "y", "sx", "sy", ["name"]).collect()}
+    assert found.pop(302) is None
+    assert found == {i: min((math.sqrt((sx - x) ** 2 + (sy - y) ** 2), n) for n, sx, sy in places) for i, x, y in points[:-1]}
+
+
 def test_cutting_cells_broadcasts_no_pairs(spark):
     pairs = spark.range(50).selectExpr("0L _ix", "0L _iy", "id / 5D _sx", "id / 7D _sy")
     for few, join in ((True, "BroadcastHashJoin"), (False, "SortMergeJoin")):
